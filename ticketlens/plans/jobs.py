@@ -11,14 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.operators import approx as A
 from ticketlens.operators import enrich as E
 from ticketlens.operators import features as FE
+from ticketlens.operators import history as H
 from ticketlens.operators import quality as Q
 from ticketlens.operators import reports as R
 from ticketlens.operators import targets as T
 from ticketlens.plans import layers
 from ticketlens.schema import TICKET_COLUMNS
-from ticketlens.sources import read_incidents, read_table, read_targets, source_path, write_table
+from ticketlens.sources import (
+    read_exports,
+    read_incidents,
+    read_table,
+    read_targets,
+    source_path,
+    write_table,
+)
 
 INCIDENTS = "incidentes"
 EXPORTS = "exportacoes"
@@ -245,3 +254,79 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def child_incidents_per_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.child_incidents_per_parent(raw_incidents(spark, source_dir))
+
+
+# Change extracts.
+
+MERGED_TABLE = "bronze.incidentes_atualizados"
+MERGE_HELD_TABLE = "bronze.incidentes_retidos"
+HISTORY_TABLE = "silver.incidentes_historico"
+
+
+def raw_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_exports(spark, source_path(source_dir, EXPORTS))
+
+
+def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.export_file_audit(raw_exports(spark, source_dir))
+
+
+def upsert_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the extracts into the raw tickets by id; write the merged and held-back tables."""
+    merged, held = H.upsert(raw_incidents(spark, source_dir), raw_exports(spark, source_dir))
+    write_table(held, MERGE_HELD_TABLE)
+    write_table(merged, MERGED_TABLE)
+    return read_table(spark, MERGED_TABLE)
+
+
+def as_of_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.as_of_state(raw_exports(spark, source_dir))
+
+
+def ticket_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the version history of every ticket and return it."""
+    write_table(H.ticket_history(raw_exports(spark, source_dir)), HISTORY_TABLE)
+    return read_table(spark, HISTORY_TABLE)
+
+
+def field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.field_changes(raw_exports(spark, source_dir))
+
+
+def priority_reclassifications(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.priority_reclassifications(raw_exports(spark, source_dir))
+
+
+def reopened_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.reopened_tickets(raw_exports(spark, source_dir))
+
+
+def team_handoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.team_handoffs(raw_exports(spark, source_dir))
+
+
+def handoff_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.handoff_matrix(raw_exports(spark, source_dir))
+
+
+# Approximate summaries and samples.
+
+
+def duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.duration_quantiles(enriched_incidents(spark, source_dir))
+
+
+def approx_assets_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_assets_per_segment(enriched_incidents(spark, source_dir))
+
+
+def approx_top_assets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.top_assets(raw_exports(spark, source_dir))
+
+
+def approx_active_tickets_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_active_tickets_daily(raw_exports(spark, source_dir))
+
+
+def stratified_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.stratified_sample(raw_incidents(spark, source_dir))
