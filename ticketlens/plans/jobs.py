@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import approx as A
+from ticketlens.operators import assets as AS
 from ticketlens.operators import enrich as E
 from ticketlens.operators import features as FE
 from ticketlens.operators import history as H
+from ticketlens.operators import links as L
+from ticketlens.operators import models as M
 from ticketlens.operators import quality as Q
 from ticketlens.operators import reports as R
+from ticketlens.operators import stats as ST
 from ticketlens.operators import targets as T
 from ticketlens.plans import layers
 from ticketlens.schema import TICKET_COLUMNS
+from ticketlens.session import job_dir
 from ticketlens.sources import (
     read_exports,
     read_incidents,
@@ -330,3 +335,43 @@ def approx_active_tickets_daily(spark: SparkSession, source_dir: str) -> DataFra
 
 def stratified_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.stratified_sample(raw_incidents(spark, source_dir))
+
+
+# Per-asset sequences, parent links and models.
+
+
+def repeat_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AS.repeat_incidents(raw_incidents(spark, source_dir))
+
+
+def asset_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AS.asset_episodes(raw_incidents(spark, source_dir))
+
+
+def manual_after_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AS.manual_after_alert(raw_incidents(spark, source_dir))
+
+
+def parent_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.parent_roots(raw_incidents(spark, source_dir))
+
+
+def incident_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.incident_families(raw_incidents(spark, source_dir))
+
+
+def volume_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train one- and seven-day forecasts on the daily features; store the models."""
+    features = FE.forecast_features(enriched_incidents(spark, source_dir))
+    _, scored = M.train_forecasts(features, job_dir(spark, "volume_forecast_model", source_dir))
+    return scored
+
+
+def risk_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster product and category segments into risk profiles; store the model."""
+    segments = FE.segment_features(enriched_incidents(spark, source_dir))
+    return M.risk_clusters(segments, model_dir=job_dir(spark, "risk_clusters", source_dir))
+
+
+def status_origin_association(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.status_origin_association(raw_incidents(spark, source_dir))
