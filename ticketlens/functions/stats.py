@@ -14,6 +14,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # Ship this module's code with the UDF, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,6 +67,6 @@ def chi2_upper_tail(x: float, k: float) -> float:
     return max(0.0, min(1.0, _upper_fraction(a, half)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_sf(x: pd.Series, k: pd.Series) -> pd.Series:
     return pd.Series([chi2_upper_tail(float(a), float(b)) for a, b in zip(x, k)], dtype="float64")
