@@ -25,12 +25,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_datetime(c: Column | str) -> Column:
-    """True when the text is exactly ``dd/MM/yyyy HH:mm:ss`` and a real time; NULL stays NULL."""
-    c = _c(c)
-    return c.rlike(_LAYOUT) & F.try_to_timestamp(c, F.lit(DATETIME_FORMAT)).isNotNull()
-
-
 def _part(c: Column, pos: int, length: int) -> Column:
     return F.substring(c, pos, length).cast("int")
 
@@ -48,21 +42,36 @@ class WallClock:
 
 
 def wallclock(c: Column | str) -> WallClock:
+    """Parse ``dd/MM/yyyy HH:mm:ss`` text.
+
+    The layout is checked by a regular expression; ``try_make_timestamp`` then
+    rejects impossible fields (31 February, hour 24, minute 60) by returning NULL.
+    Seconds of 60 and year 0, which it would accept, are rejected explicitly. This
+    builds the timestamp from integers instead of running a pattern parser per row.
+    """
     c = _c(c)
-    ok = is_valid_datetime(c)
     year, month, day = _part(c, 7, 4), _part(c, 4, 2), _part(c, 1, 2)
     hour, minute, second = _part(c, 12, 2), _part(c, 15, 2), _part(c, 18, 2)
-    date = F.when(ok, F.make_date(year, month, day))
+    layout_ok = c.rlike(_LAYOUT) & (second < 60) & (year >= 1)
+    ts = F.when(layout_ok, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")))
+    valid = ts.isNotNull()
+    date = F.when(valid, F.make_date(year, month, day))
     return WallClock(
-        ts=F.when(ok, F.make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))),
+        ts=ts,
         date=date,
-        year=F.when(ok, year),
-        month=F.when(ok, month),
+        year=F.when(valid, year),
+        month=F.when(valid, month),
         day_of_week=F.dayofweek(date),
-        hour=F.when(ok, hour),
+        hour=F.when(valid, hour),
     )
 
 
+def is_valid_datetime(c: Column | str) -> Column:
+    """True when the text is exactly ``dd/MM/yyyy HH:mm:ss`` and a real time; NULL stays NULL."""
+    c = _c(c)
+    return F.when(c.isNotNull(), wallclock(c).ts.isNotNull())
+
+
 def parse_datetime(c: Column | str) -> Column:
     """The UTC timestamp of a wall-clock text, or NULL when it is malformed."""
     return wallclock(c).ts
