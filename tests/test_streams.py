@@ -94,12 +94,12 @@ def test_current_state_and_derived_tables(spark, extract_files, data_root):
 
 def test_quarantine_routes_every_row_once(spark, extract_files, data_root):
     def run(stream, state):
-        S.run_quarantine(stream, f"{state}/q", f"{state}/v", f"{state}/c")
+        S.run_quarantine(stream, f"{state}/r", f"{state}/c")
 
     state = _two_phase(spark, extract_files, run)
     batch = read_exports(spark, f"{data_root}/sf0.001/exportacoes.parquet").withColumn("reasons", S.quarantine_reasons())
-    bad = spark.read.parquet(f"{state}/q").select("numero", "arquivo", "atualizado_em", "reasons")
-    good = spark.read.parquet(f"{state}/v").select(*EXPORT_COLUMNS)
+    bad = S.quarantined(spark, f"{state}/r")
+    good = S.passed(spark, f"{state}/r")
     assert same_rows(rows_of(bad), rows_of(batch.where(F.size("reasons") > 0).select("numero", "arquivo", "atualizado_em", "reasons")))
     assert same_rows(rows_of(good), rows_of(batch.where(F.size("reasons") == 0).select(*EXPORT_COLUMNS)))
 

@@ -10,23 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from ticketlens.session import job_dir
 from ticketlens.streaming import exports as S
 
 EXPORT_PATTERN = "exportacoes*.parquet"
 
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("numero", StringType()),
-        StructField("arquivo", StringType()),
-        StructField("atualizado_em", TimestampType()),
-        StructField("reasons", ArrayType(StringType())),
-    ]
-)
-
-
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.extract_stream(spark, source_dir, EXPORT_PATTERN)
 
@@ -72,8 +61,8 @@ def stream_monthly_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract rows breaking a basic rule, with the sorted rules they break."""
     base = job_dir(spark, "stream_quarantine", source_dir, EXPORT_PATTERN)
-    S.run_quarantine(_stream(spark, source_dir), f"{base}/quarantine", f"{base}/valid", f"{base}/checkpoint")
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine").select(*QUARANTINE_SCHEMA.names)
+    S.run_quarantine(_stream(spark, source_dir), f"{base}/routed", f"{base}/checkpoint")
+    return S.quarantined(spark, f"{base}/routed")
 
 
 def stream_asset_hourly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ticketlens.functions import eligible, breached, wallclock, well_formed_id
 from ticketlens.operators.history import LONG_MAX, LONG_MIN
@@ -154,28 +155,53 @@ def quarantine_reasons(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.array_sort(F.filter(F.array(*tags), lambda x: x.isNotNull()))
 
 
-def run_quarantine(stream: DataFrame, quarantine_dir: str, valid_dir: str, checkpoint_dir: str) -> None:
-    """Route rows that break a rule to the quarantine table and the others on to the
-    valid table; each micro-batch is written once, under its batch id, so a replayed
-    batch replaces its own files instead of adding to them."""
-    tagged = stream.withColumn("reasons", quarantine_reasons())
+def run_quarantine(stream: DataFrame, routed_dir: str, checkpoint_dir: str) -> None:
+    """Route rows that break a rule to quarantine and the others on as valid.
+
+    Each micro-batch is written once, in one pass, under its batch id and
+    partitioned by route ('quarantine' or 'valid'); a replayed batch replaces its
+    own folder instead of adding to it. Read the routes with ``quarantined`` and
+    ``passed``.
+    """
+    routed = stream.withColumn("reasons", quarantine_reasons()).withColumn(
+        "route", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        bad = batch.where(F.size("reasons") > 0).select("numero", "arquivo", "atualizado_em", "reasons")
-        good = batch.where(F.size("reasons") == 0).drop("reasons")
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        good.write.mode("overwrite").parquet(f"{valid_dir}/batch={batch_id}")
-        batch.unpersist()
+        batch.write.mode("overwrite").partitionBy("route").parquet(f"{routed_dir}/batch={batch_id}")
 
     _run(
-        tagged.writeStream.option("checkpointLocation", checkpoint_dir)
+        routed.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
+ROUTED_SCHEMA = StructType(
+    EXPORT_SCHEMA.fields
+    + [
+        StructField("reasons", ArrayType(StringType())),
+        StructField("batch", LongType()),
+        StructField("route", StringType()),
+    ]
+)
+
+
+def _routed(spark: SparkSession, routed_dir: str, route: str) -> DataFrame:
+    return spark.read.schema(ROUTED_SCHEMA).parquet(routed_dir).where(F.col("route") == route)
+
+
+def quarantined(spark: SparkSession, routed_dir: str) -> DataFrame:
+    """Quarantined extract rows: id, file, change time and the rules broken."""
+    return _routed(spark, routed_dir, "quarantine").select("numero", "arquivo", "atualizado_em", "reasons")
+
+
+def passed(spark: SparkSession, routed_dir: str) -> DataFrame:
+    """Extract rows that passed every rule, unchanged."""
+    return _routed(spark, routed_dir, "valid").select(*EXPORT_SCHEMA.names)
+
+
 def run_asset_hourly(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Distinct new tickets per asset and clock hour of opening.
 
