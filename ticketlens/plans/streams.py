@@ -11,10 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.session import job_dir
+from ticketlens.schema import EXPORT_SCHEMA
+from ticketlens.session import job_dir, path_exists
 from ticketlens.streaming import exports as S
 
 EXPORT_PATTERN = "exportacoes*.parquet"
+CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXPORT_SCHEMA.fields[:-1])
+
+def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A streaming output table; empty (with ``schema``) when no micro-batch ever ran."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.extract_stream(spark, source_dir, EXPORT_PATTERN)
@@ -43,19 +52,19 @@ def _current_state_job(spark: SparkSession, source_dir: str, job: str, derived:
 def stream_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticket's latest extract row; conflicting tickets go to the conflict table."""
     out = _current_state_job(spark, source_dir, "stream_current_state")
-    return spark.read.parquet(out["current"])
+    return _read(spark, out["current"], CURRENT_SCHEMA)
 
 
 def stream_daily_closed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets closed per day by their current state."""
     out = _current_state_job(spark, source_dir, "stream_daily_closed", {"daily_closed": S.daily_closed})
-    return spark.read.parquet(out["daily_closed"])
+    return _read(spark, out["daily_closed"], "day date, closed_tickets bigint")
 
 
 def stream_monthly_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible tickets and breaches per opening month and priority, by current state."""
     out = _current_state_job(spark, source_dir, "stream_monthly_breaches", {"monthly": S.monthly_breaches})
-    return spark.read.parquet(out["monthly"])
+    return _read(spark, out["monthly"], "year int, month int, prioridade string, incidents bigint, breaches bigint")
 
 
 def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,6 +78,6 @@ def stream_asset_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct new tickets per asset and clock hour of opening."""
     base = job_dir(spark, "stream_asset_hourly", source_dir, EXPORT_PATTERN)
     S.run_asset_hourly(_stream(spark, source_dir), f"{base}/hourly", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/hourly").select(
+    return _read(spark, f"{base}/hourly", "item_de_configuracao string, window_start timestamp, new_tickets bigint").select(
         "item_de_configuracao", "window_start", F.col("new_tickets").cast("bigint").alias("new_tickets")
     )

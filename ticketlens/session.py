@@ -8,10 +8,14 @@ checkpoint folder, so reliable ``DataFrame.checkpoint()`` works too.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_PACKAGE = Path(__file__).resolve().parent
+
 
 def state_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -25,8 +29,25 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.cache
+def code_version() -> str:
+    """Digest of the package source, so state written by other code is never resumed."""
+    h = hashlib.sha1()
+    for path in sorted(_PACKAGE.rglob("*.py")):
+        h.update(path.relative_to(_PACKAGE).as_posix().encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs: the same inputs resume the same
-    state, and different inputs never share it."""
+    """A stable folder for one job over given inputs and this code: rerunning the
+    same job on the same inputs resumes its state; other inputs or another version
+    of the code never share it."""
     digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{state_root(spark)}/ticketlens/{job}/{digest}"
+    return f"{state_root(spark)}/ticketlens/{job}/{code_version()}-{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session reads it from."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)

@@ -24,6 +24,7 @@ from ticketlens.functions import eligible, breached, wallclock, well_formed_id
 from ticketlens.operators.history import LONG_MAX, LONG_MIN
 from ticketlens.policy import DEFAULT_POLICY, Policy
 from ticketlens.schema import EXPORT_SCHEMA, TICKET_COLUMNS
+from ticketlens.session import path_exists
 
 
 def extract_stream(
@@ -189,6 +190,8 @@ ROUTED_SCHEMA = StructType(
 
 
 def _routed(spark: SparkSession, routed_dir: str, route: str) -> DataFrame:
+    if not path_exists(spark, routed_dir):
+        return spark.createDataFrame([], ROUTED_SCHEMA)
     return spark.read.schema(ROUTED_SCHEMA).parquet(routed_dir).where(F.col("route") == route)
 
 
