@@ -82,7 +82,7 @@ def test_current_state_and_derived_tables(spark, extract_files, data_root):
 
     state = _two_phase(spark, extract_files, run)
     batch = read_exports(spark, f"{data_root}/sf0.001/exportacoes.parquet")
-    current, conflicts = history.latest_state(batch, with_export_time=True)
+    current, conflicts = history.latest_state_with_runs(batch)
     assert same_rows(rows_of(spark.read.parquet(f"{state}/current")), rows_of(current))
     assert same_rows(rows_of(spark.read.parquet(f"{state}/conflicts")), rows_of(conflicts))
     assert same_rows(rows_of(spark.read.parquet(f"{state}/daily")), rows_of(S.daily_closed(current)))

@@ -4,12 +4,16 @@ A *version* is one ticket state at one change time (``atualizado_em``); rows
 repeated across extracts or delivered twice collapse into it. Two differing
 states at the same (ticket, change time) are a *conflict*.
 
-Latest-state selection avoids sorting a ticket's rows: one aggregation per
-ticket keeps ``max(struct(change_time, row))`` and ``min(struct(-change_time, row))``.
-Both pick rows at the greatest change time, the first the largest and the second
-the smallest such row, so the rows agree exactly when the ticket has no conflict
-there. Both aggregates are partial (map-side), so a ticket repeated in millions of
-extract rows costs one row per partition in the shuffle.
+Batch latest-state selection first collapses identical rows (map-side, so a
+ticket repeated in millions of extract rows costs one row per partition), then
+keeps each ticket's rows at its greatest change time and drops tickets with more
+than one distinct row there.
+
+The streaming twin (``latest_state_with_runs``) keeps two order-independent
+aggregates per ticket instead, ``max(struct(change_time, row, run_time))`` and
+``min(struct(-change_time, row))``: both pick rows at the greatest change time,
+the largest and the smallest, so they agree exactly when there is no conflict.
+Aggregates can live in a streaming state store; joins over all history cannot.
 """
 
 from __future__ import annotations
@@ -40,36 +44,66 @@ def _ticket_row() -> Column:
     return F.struct(*TICKET_COLUMNS)
 
 
-def latest_state(
-    rows: DataFrame,
-    with_export_time: bool = False,
-) -> tuple[DataFrame, DataFrame]:
+def latest_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ticket's row at its greatest change time, and the tickets in conflict there.
 
     ``rows`` has the ticket columns and ``atualizado_em``; a NULL change time ranks
-    below any real one (used for rows landed without one). With
-    ``with_export_time``, the greatest ``exportado_em`` among the winning rows is kept.
-    Returns (current, conflicts); conflicts hold ``numero`` and ``atualizado_em``.
+    below any real one (used for rows landed without one). Rows equal in all
+    columns count once. Returns (current, conflicts); conflicts hold ``numero`` and
+    ``atualizado_em``.
     """
+    key = F.coalesce(F.unix_micros("atualizado_em"), F.lit(LONG_MIN))
+    distinct = (
+        rows.where(F.col("numero").isNotNull())
+        .select(*TICKET_COLUMNS, "atualizado_em")
+        .distinct()
+        .withColumn("_k", key)
+    )
+    newest = distinct.groupBy(F.col("numero").alias("_n")).agg(F.max("_k").alias("_max_k"))
+    at_newest = distinct.join(
+        newest, (distinct.numero == newest._n) & (distinct._k == newest._max_k), "left_semi"
+    ).withColumn("_versions", F.count("*").over(Window.partitionBy("numero")))
+    current = at_newest.where(F.col("_versions") == 1).select(*TICKET_COLUMNS, "atualizado_em")
+    conflicts = at_newest.where(F.col("_versions") > 1).select("numero", "atualizado_em").distinct()
+    return current, conflicts
+
+
+def run_aggregates(rows: DataFrame) -> DataFrame:
+    """Per ticket: ``hi``, the greatest (change time, row, change time, run time), and
+    ``lo``, the smallest row at the greatest change time. Both are plain aggregates,
+    so they can be kept incrementally in a streaming state store."""
     micros = F.unix_micros("atualizado_em")
-    hi_fields = [F.coalesce(micros, F.lit(LONG_MIN)).alias("k"), _ticket_row().alias("row"), F.col("atualizado_em")]
-    if with_export_time:
-        hi_fields.append(F.col("exportado_em"))
-    agg = (
+    return (
         rows.where(F.col("numero").isNotNull())
         .groupBy("numero")
         .agg(
-            F.max(F.struct(*hi_fields)).alias("hi"),
+            F.max(
+                F.struct(
+                    F.coalesce(micros, F.lit(LONG_MIN)).alias("k"),
+                    _ticket_row().alias("row"),
+                    F.col("atualizado_em"),
+                    F.col("exportado_em"),
+                )
+            ).alias("hi"),
             F.min(F.struct(F.coalesce(-micros, F.lit(LONG_MAX)).alias("k"), _ticket_row().alias("row"))).alias("lo"),
         )
     )
+
+
+def split_runs(aggregates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current rows with ``exportado_em``, conflicting tickets) from ``run_aggregates``."""
     agree = F.col("hi.row").eqNullSafe(F.col("lo.row"))
-    out_cols = ["hi.row.*", "hi.atualizado_em"] + (["hi.exportado_em"] if with_export_time else [])
-    current = agg.where(agree).select(*out_cols)
-    conflicts = agg.where(~agree).select("numero", F.col("hi.atualizado_em").alias("atualizado_em"))
+    current = aggregates.where(agree).select("hi.row.*", "hi.atualizado_em", "hi.exportado_em")
+    conflicts = aggregates.where(~agree).select("numero", F.col("hi.atualizado_em").alias("atualizado_em"))
     return current, conflicts
 
 
+def latest_state_with_runs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``latest_state``, also keeping the greatest ``exportado_em`` among the
+    winning rows, computed with the aggregates the streaming job keeps in state."""
+    return split_runs(run_aggregates(rows))
+
+
 def as_of_state(exports: DataFrame, at: dt.datetime | str = "2025-07-01 00:00:00") -> DataFrame:
     """Each ticket's state as the extracts run at or before ``at`` showed it
     (a naive ``at`` is read as UTC)."""
@@ -78,7 +112,7 @@ def as_of_state(exports: DataFrame, at: dt.datetime | str = "2025-07-01 00:00:00
     if at.tzinfo is None:
         at = at.replace(tzinfo=dt.timezone.utc)
     seen = exports.where(F.col("exportado_em") <= F.lit(at))
-    current, _ = latest_state(seen.select(*TICKET_COLUMNS, "atualizado_em"))
+    current, _ = latest_state(seen)
     return current
 
 
@@ -105,13 +139,14 @@ def upsert(base: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def versions(exports: DataFrame) -> DataFrame:
     """One row per non-conflicting (ticket, change time): the ticket columns and
-    ``atualizado_em``. Conflicting change times are left out entirely."""
-    agg = (
-        exports.where(F.col("numero").isNotNull())
-        .groupBy("numero", "atualizado_em")
-        .agg(F.min(_ticket_row()).alias("lo"), F.max(_ticket_row()).alias("hi"))
-    )
-    return agg.where(F.col("lo").eqNullSafe(F.col("hi"))).select("hi.*", "atualizado_em")
+    ``atualizado_em``. Conflicting change times are left out entirely.
+
+    Identical rows collapse map-side first; the conflict check then counts the
+    distinct states of each (ticket, change time), a window over a handful of rows.
+    """
+    distinct = exports.where(F.col("numero").isNotNull()).select(*TICKET_COLUMNS, "atualizado_em").distinct()
+    states = F.count("*").over(Window.partitionBy("numero", "atualizado_em"))
+    return distinct.withColumn("_states", states).where(F.col("_states") == 1).drop("_states")
 
 
 def _by_ticket() -> Window:
@@ -220,29 +255,41 @@ def handoff_matrix(exports: DataFrame) -> DataFrame:
 def export_file_audit(exports: DataFrame) -> DataFrame:
     """Per extract file: rows, distinct tickets, repeated rows and time spans.
 
-    Identical rows are collapsed first, so a file delivered twice costs one row per
-    distinct row in the shuffle.
+    Two identical rows share (file, ticket, change time, run time), so rows are
+    first counted on that narrow key, which reads and shuffles four columns
+    instead of all 22. Only keys held by two or more rows, which are rare, are
+    checked for full-row repeats: their rows are picked by a semi-join and
+    de-duplicated on every column.
     """
-    distinct_rows = exports.groupBy(*EXPORT_COLUMNS).agg(F.count("*").alias("n"))
-    return (
-        distinct_rows.groupBy("arquivo")
-        .agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.count_distinct("numero").alias("tickets"),
-            F.count("*").alias("_distinct"),
-            F.min("atualizado_em").alias("first_change"),
-            F.max("atualizado_em").alias("last_change"),
-            F.min("exportado_em").alias("first_run"),
-            F.max("exportado_em").alias("last_run"),
-        )
-        .select(
-            "arquivo",
-            "rows",
-            "tickets",
-            (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-            "first_change",
-            "last_change",
-            "first_run",
-            "last_run",
-        )
+    key = ["arquivo", "numero", "atualizado_em", "exportado_em"]
+    narrow = exports.groupBy(*key).agg(F.count("*").alias("n"))
+    per_file = narrow.groupBy("arquivo").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count_distinct("numero").alias("tickets"),
+        F.count("*").alias("_keys"),
+        F.count_if(F.col("n") > 1).alias("_shared_keys"),
+        F.min("atualizado_em").alias("first_change"),
+        F.max("atualizado_em").alias("last_change"),
+        F.min("exportado_em").alias("first_run"),
+        F.max("exportado_em").alias("last_run"),
+    )
+    shared = narrow.where(F.col("n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key])
+    on = [exports[k].eqNullSafe(shared[f"_{k}"]) for k in key]
+    shared_distinct = (
+        exports.join(shared, on, "left_semi")
+        .select(*EXPORT_COLUMNS)
+        .distinct()
+        .groupBy(F.col("arquivo").alias("_file"))
+        .agg(F.count("*").alias("_shared_distinct"))
+    )
+    distinct_rows = F.col("_keys") - F.col("_shared_keys") + F.coalesce(F.col("_shared_distinct"), F.lit(0))
+    return per_file.join(shared_distinct, per_file.arquivo.eqNullSafe(shared_distinct._file), "left").select(
+        "arquivo",
+        "rows",
+        "tickets",
+        (F.col("rows") - distinct_rows).alias("repeated_rows"),
+        "first_change",
+        "last_change",
+        "first_run",
+        "last_run",
     )

@@ -8,7 +8,7 @@ stop at any point, resumes from the checkpoint.
 - Appends use the file sink, whose commit log makes each micro-batch land
   exactly once.
 - Current-state jobs keep, per ticket, two order-independent aggregates in the
-  state store (see ``history.latest_state``), so late and out-of-order rows can
+  state store (see ``history.run_aggregates``), so late and out-of-order rows can
   never replace a newer change. The state is written in complete mode through
   ``foreachBatch``, which replaces the output tables with the state of that batch;
   re-running a batch after a failure writes the same tables again.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ticketlens.functions import eligible, breached, wallclock, well_formed_id
-from ticketlens.operators.history import LONG_MAX, LONG_MIN
+from ticketlens.operators import history
 from ticketlens.policy import DEFAULT_POLICY, Policy
 from ticketlens.schema import EXPORT_SCHEMA, TICKET_COLUMNS
 from ticketlens.session import path_exists
@@ -59,33 +59,13 @@ def ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
 
 
 def state_aggregates(stream: DataFrame) -> DataFrame:
-    """Per ticket: the greatest (change time, row, run time) and the row with the
-    smallest content at the greatest change time, as streaming aggregates."""
-    micros = F.unix_micros("atualizado_em")
-    row = F.struct(*TICKET_COLUMNS)
-    return (
-        stream.where(F.col("numero").isNotNull())
-        .groupBy("numero")
-        .agg(
-            F.max(
-                F.struct(
-                    F.coalesce(micros, F.lit(LONG_MIN)).alias("k"),
-                    row.alias("row"),
-                    F.col("atualizado_em"),
-                    F.col("exportado_em"),
-                )
-            ).alias("hi"),
-            F.min(F.struct(F.coalesce(-micros, F.lit(LONG_MAX)).alias("k"), row.alias("row"))).alias("lo"),
-        )
-    )
+    """Per-ticket streaming state: see ``history.run_aggregates``."""
+    return history.run_aggregates(stream)
 
 
 def split_state(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current rows, conflicting tickets) from the state aggregates."""
-    agree = F.col("hi.row").eqNullSafe(F.col("lo.row"))
-    current = state.where(agree).select("hi.row.*", "hi.atualizado_em", "hi.exportado_em")
-    conflicts = state.where(~agree).select("numero", F.col("hi.atualizado_em").alias("atualizado_em"))
-    return current, conflicts
+    return history.split_runs(state)
 
 
 def run_current_state(
