@@ -155,7 +155,11 @@ def conflicting_ids(raw: DataFrame) -> DataFrame:
 def tag_violations(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Adds ``reasons``: the sorted distinct 'rule:column' names each row breaks,
     including 'conflict:numero' for ids held by differing rows."""
-    flagged = raw.join(conflicting_ids(raw), "numero", "left")
+    # Rows without an id cannot conflict; keeping them out of the join stops them
+    # from all hashing to one shuffle partition.
+    keyed = raw.where(F.col("numero").isNotNull()).join(conflicting_ids(raw), "numero", "left")
+    unkeyed = raw.where(F.col("numero").isNull()).withColumn("_conflict", F.lit(None).cast("boolean"))
+    flagged = keyed.unionByName(unkeyed)
     tags = [F.when(pred, F.lit(f"{rule}:{col}")) for rule, col, pred in _rule_checks(policy)]
     tags.append(F.when(F.col("_conflict"), F.lit("conflict:numero")))
     reasons = F.array_sort(F.array_distinct(F.filter(F.array(*tags), lambda x: x.isNotNull())))
