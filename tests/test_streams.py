@@ -117,3 +117,21 @@ def test_asset_hourly_counts_distinct_tickets(spark, extract_files, data_root):
         .agg(F.count_distinct("numero").alias("new_tickets"))
     )
     assert same_rows(rows_of(spark.read.parquet(f"{state}/h")), rows_of(expected))
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_stream_jobs_match_batch_on_odd_rows(spark, data_root, scale):
+    from ticketlens.plans import streams
+
+    source = f"{data_root}/{scale}"
+    batch = read_exports(spark, f"{source}/exportacoes.parquet")
+    current, _ = history.latest_state_with_runs(batch)
+    assert same_rows(rows_of(streams.stream_current_state(spark, source)), rows_of(current))
+    assert same_rows(rows_of(streams.stream_daily_closed(spark, source)), rows_of(S.daily_closed(current)))
+    assert same_rows(rows_of(streams.stream_monthly_breaches(spark, source)), rows_of(S.monthly_breaches(current)))
+    assert same_rows(rows_of(streams.stream_ingest_exports(spark, source)), rows_of(batch))
+    tagged = batch.withColumn("reasons", S.quarantine_reasons()).where(F.size("reasons") > 0)
+    assert same_rows(
+        rows_of(streams.stream_quarantine(spark, source)),
+        rows_of(tagged.select("numero", "arquivo", "atualizado_em", "reasons")),
+    )
