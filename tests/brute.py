@@ -140,3 +140,37 @@ def incident_families(rows):
         fid = min(members, key=lambda s: s.encode("utf-8"))
         out.extend((m, fid, len(members)) for m in members)
     return out
+
+
+OPEN_STATUSES = ("Novo", "Em Atendimento", "Resolvido")
+TICKET_KEYS = (
+    "numero", "prioridade", "produto", "categoria", "subcategoria", "grupo_designado", "item_de_configuracao",
+    "aberto", "resolvido", "encerrado", "duracao", "codigo_de_fechamento", "descricao_resumida", "solucao",
+    "aberto_por", "incidente_pai", "status", "entrou_para_kpi", "kpi_violado",
+)
+
+
+def daily_open_tickets(rows):
+    states = defaultdict(set)
+    for r in rows:
+        if r["numero"] is not None:
+            states[(r["numero"], r["atualizado_em"])].add(tuple(r[k] for k in TICKET_KEYS))
+    per_ticket = defaultdict(list)
+    for (n, t), s in states.items():
+        if len(s) == 1:
+            per_ticket[n].append((t, next(iter(s))[TICKET_KEYS.index("status")]))
+    days = sorted({t.astimezone(dt.timezone.utc).date() for vs in per_ticket.values() for t, _ in vs})
+    if not days:
+        return []
+    out = []
+    day = days[0]
+    while day <= days[-1]:
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        count = 0
+        for vs in per_ticket.values():
+            before = [v for v in vs if v[0] < end]
+            if before and max(before)[1] in OPEN_STATUSES:
+                count += 1
+        out.append((day, count))
+        day += dt.timedelta(days=1)
+    return out

@@ -121,3 +121,15 @@ def test_families_merge_components(spark):
     pairs = [("b", "a"), ("c", "b"), ("x", "c"), ("y", "z"), ("q", "q")]
     got = sorted(rows_of(links.incident_families(_links_df(spark, pairs))))
     assert got == [("a", "a", 4), ("b", "a", 4), ("c", "a", 4), ("x", "a", 4), ("y", "y", 2), ("z", "y", 2)]
+
+
+def test_daily_open_tickets_replays_history(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from ticketlens.operators import history
+    from ticketlens.sources import read_exports
+
+    path = f"{data_root}/sf0.001/exportacoes.parquet"
+    rows = pq.read_table(path).to_pylist()
+    got = rows_of(history.daily_open_tickets(read_exports(spark, path)))
+    assert same_rows(got, brute.daily_open_tickets(rows))

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.functions import instant_date
 from ticketlens.policy import DEFAULT_POLICY, Policy
 from ticketlens.schema import EXPORT_COLUMNS, TICKET_COLUMNS
 
@@ -293,3 +294,39 @@ def export_file_audit(exports: DataFrame) -> DataFrame:
         "first_run",
         "last_run",
     )
+
+
+def daily_open_tickets(exports: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Tickets open at the end of each UTC day, by the version in effect then.
+
+    A version is in effect from its change time until the next version's; it is
+    open when its status is an open label. An open version therefore counts on
+    every day from the date it starts up to, not including, the date the next
+    version starts. Instead of expanding versions into days, each open version
+    emits +1 on its first date and -1 on its end date, and the running sum over
+    the calendar gives the daily count.
+    """
+    w = _by_ticket()
+    spans = versions(exports).select(
+        F.col("status").isin(*policy.open_status_labels).alias("_open"),
+        instant_date("atualizado_em").alias("_from"),
+        instant_date(F.lead("atualizado_em").over(w)).alias("_to"),
+    )
+    deltas = (
+        spans.where(F.col("_open") & (F.col("_to").isNull() | (F.col("_to") > F.col("_from"))))
+        .select(F.explode(F.array(
+            F.struct(F.col("_from").alias("day"), F.lit(1).alias("d")),
+            F.struct(F.col("_to").alias("day"), F.lit(-1).alias("d")),
+        )).alias("e"))
+        .select("e.*")
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.sum("d").alias("delta"))
+    )
+    days = spans.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("day")
+    )
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(deltas, "day", "left").select(
+        "day", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("open_tickets")
+    )

@@ -239,3 +239,27 @@ def column_profile(raw: DataFrame) -> DataFrame:
         "column_name",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
     )
+
+
+def kpi_flag_drift(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per opening year and month: how often the source's own KPI flags disagree
+    with the recomputed eligibility and breach flags.
+
+    A flag that does not decode (anything but the exact true and false labels) is
+    counted as undecodable, not as a disagreement. Undated rows form a NULL month.
+    """
+    in_kpi = decode_flag("entrou_para_kpi", policy)
+    breach = decode_flag("kpi_violado", policy)
+    return (
+        enriched.groupBy(F.year("data_abertura").alias("year"), F.col("mes").alias("month"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(in_kpi != F.col("valido_kpi")).alias("kpi_flag_mismatches"),
+            F.count_if(breach != F.col("ola_violado")).alias("breach_flag_mismatches"),
+            F.count_if(in_kpi.isNull() | breach.isNull()).alias("undecodable_rows"),
+        )
+        .withColumn(
+            "mismatch_pct",
+            F.round(F.try_divide(F.col("kpi_flag_mismatches") + F.col("breach_flag_mismatches"), F.col("rows") * 2) * 100, 2),
+        )
+    )

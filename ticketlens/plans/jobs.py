@@ -375,3 +375,13 @@ def risk_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_origin_association(spark: SparkSession, source_dir: str) -> DataFrame:
     return ST.status_origin_association(raw_incidents(spark, source_dir))
+
+
+def daily_open_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets open at the end of each day according to the extract history."""
+    return H.daily_open_tickets(raw_exports(spark, source_dir))
+
+
+def kpi_flag_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly disagreement between the source's KPI flags and the recomputed ones."""
+    return Q.kpi_flag_drift(enriched_incidents(spark, source_dir))
