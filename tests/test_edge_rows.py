@@ -222,7 +222,7 @@ BREAKS = [("required", c, {c: None}) for c in quality.REQUIRED_COLUMNS if c != "
 ]
 
 
-def test_contract_rules_count_one_violation_each(spark):
+def test_dictionary_rules_count_one_violation_each(spark):
     rows = [{**VALID, "numero": f"INC{i + 2:07d}", **change} for i, (_, _, change) in enumerate(BREAKS)]
     rows.append(dict(VALID))
     rows.append({**VALID, "numero": None})
