@@ -1,5 +1,8 @@
 -- as_of_state: DuckDB statement of what the job returns, used as a test.
-WITH r AS (SELECT numero, prioridade, produto, categoria, subcategoria, grupo_designado, item_de_configuracao, aberto, resolvido, encerrado, duracao, codigo_de_fechamento, descricao_resumida, solucao, aberto_por, incidente_pai, status, entrou_para_kpi, kpi_violado, atualizado_em FROM exportacoes WHERE exportado_em <= TIMESTAMPTZ '2025-07-01 00:00:00+00'), m AS (
+WITH extracts AS (
+  SELECT * REPLACE (CAST(atualizado_em AS TIMESTAMP) AS atualizado_em, CAST(exportado_em AS TIMESTAMP) AS exportado_em)
+  FROM exportacoes
+), r AS (SELECT numero, prioridade, produto, categoria, subcategoria, grupo_designado, item_de_configuracao, aberto, resolvido, encerrado, duracao, codigo_de_fechamento, descricao_resumida, solucao, aberto_por, incidente_pai, status, entrou_para_kpi, kpi_violado, atualizado_em FROM extracts WHERE exportado_em <= TIMESTAMP '2025-07-01 00:00:00'), m AS (
   SELECT numero, max(atualizado_em) AS t, bool_or(atualizado_em IS NOT NULL) AS has_t FROM r WHERE numero IS NOT NULL GROUP BY numero
 ), w AS (
   SELECT DISTINCT r.* FROM r JOIN m USING (numero)

@@ -1,6 +1,9 @@
 -- field_changes: DuckDB statement of what the job returns, used as a test.
-WITH d AS (
-  SELECT DISTINCT numero, prioridade, produto, categoria, subcategoria, grupo_designado, item_de_configuracao, aberto, resolvido, encerrado, duracao, codigo_de_fechamento, descricao_resumida, solucao, aberto_por, incidente_pai, status, entrou_para_kpi, kpi_violado, atualizado_em FROM exportacoes WHERE numero IS NOT NULL
+WITH extracts AS (
+  SELECT * REPLACE (CAST(atualizado_em AS TIMESTAMP) AS atualizado_em, CAST(exportado_em AS TIMESTAMP) AS exportado_em)
+  FROM exportacoes
+), d AS (
+  SELECT DISTINCT numero, prioridade, produto, categoria, subcategoria, grupo_designado, item_de_configuracao, aberto, resolvido, encerrado, duracao, codigo_de_fechamento, descricao_resumida, solucao, aberto_por, incidente_pai, status, entrou_para_kpi, kpi_violado, atualizado_em FROM extracts WHERE numero IS NOT NULL
 ), clash AS (
   SELECT numero, atualizado_em FROM d GROUP BY numero, atualizado_em HAVING count(*) > 1
 ), v AS (
