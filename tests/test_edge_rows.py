@@ -247,3 +247,19 @@ def test_conflicting_versions_are_quarantined(spark):
 
 def test_export_names_survive_rename(spark, edge):
     assert enrich.enrich_incidents(edge).count() == len(EDGE)
+
+
+def test_strict_parsing_fails_on_malformed_times(spark):
+    from pyspark.errors import PySparkException
+
+    df = tickets(spark, [{"numero": "A", "aberto": "01/02/2024 10:00:00"}, {"numero": "B", "aberto": None}])
+    assert enrich.parse_opened(df, strict=True).where("aberto_ts IS NULL").count() == 1
+    bad = tickets(spark, [{"numero": "C", "aberto": "31/02/2024 10:00:00"}])
+    assert enrich.parse_opened(bad).first().aberto_ts is None
+    with pytest.raises(PySparkException):
+        enrich.parse_opened(bad, strict=True).collect()
+
+
+def test_weekend_days_are_configurable(spark):
+    df = spark.createDataFrame([(1,), (6,), (7,), (None,)], "dia_semana int")
+    assert [r.is_fim_semana for r in enrich.weekend_flag(df, days=(6, 7)).collect()] == [0, 1, 1, 0]

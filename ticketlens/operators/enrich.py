@@ -12,37 +12,64 @@ from ticketlens.functions import any_limit, breached, decode_flag, eligible, sec
 from ticketlens.policy import DEFAULT_POLICY, Policy
 
 
-def calendar_features(df: DataFrame, text: str = "aberto") -> DataFrame:
+def parse_opened(df: DataFrame, text: str = "aberto", out: str = "aberto_ts", strict: bool = False) -> DataFrame:
+    """Adds the parsed opening time and keeps the text column.
+
+    Malformed text (other layouts, stray spaces, impossible dates) gives NULL; with
+    ``strict`` the job fails on the first malformed non-NULL value instead.
+    """
+    ts = wallclock(text).ts
+    if strict:
+        bad = F.col(text).isNotNull() & ts.isNull()
+        ts = F.when(bad, F.raise_error(F.concat(F.lit("malformed date-time: "), F.col(text)))).otherwise(ts)
+    return df.withColumn(out, ts)
+
+
+def weekend_flag(df: DataFrame, day_of_week: str = "dia_semana", days: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Adds ``is_fim_semana``: 1 when the weekday (Sunday = 1) is in ``days``, else 0,
+    also when the weekday is NULL."""
+    return df.withColumn("is_fim_semana", F.when(F.col(day_of_week).isin(*days), 1).otherwise(0))
+
+
+def calendar_features(df: DataFrame, text: str = "aberto", strict: bool = False) -> DataFrame:
     """Adds ``aberto_ts`` and its date, month, weekday (Sunday = 1), hour and weekend flag.
 
     All calendar fields are NULL when the text does not parse; the weekend flag is then 0.
     """
     wc = wallclock(text)
-    return df.withColumns(
-        {
-            "aberto_ts": wc.ts,
-            "data_abertura": wc.date,
-            "mes": wc.month,
-            "dia_semana": wc.day_of_week,
-            "hora_dia": wc.hour,
-            "is_fim_semana": F.when(wc.day_of_week.isin(1, 7), 1).otherwise(0),
-        }
+    return (
+        df.transform(parse_opened, text, "aberto_ts", strict)
+        .withColumns(
+            {
+                "data_abertura": wc.date,
+                "mes": wc.month,
+                "dia_semana": wc.day_of_week,
+                "hora_dia": wc.hour,
+            }
+        )
+        .transform(weekend_flag)
     )
 
 
-def kpi_flags(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Adds ``valido_kpi`` (eligible) and ``ola_violado`` (breached); neither is ever NULL.
+def kpi_eligibility(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``valido_kpi``: counts towards the KPI; never NULL."""
+    return df.withColumn("valido_kpi", eligible(policy))
 
-    The source's own flags are ignored, so they can disagree with these.
-    """
-    return df.withColumn("valido_kpi", eligible(policy)).withColumn(
-        "ola_violado", breached(policy, F.col("valido_kpi"))
-    )
+
+def ola_breach(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``ola_violado``: eligible and strictly over the limit; never NULL."""
+    return df.withColumn("ola_violado", breached(policy, F.col("valido_kpi")))
+
+
+def kpi_flags(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``valido_kpi`` and ``ola_violado``. The source's own flags are ignored,
+    so they can disagree with these."""
+    return df.transform(kpi_eligibility, policy).transform(ola_breach, policy)
 
 
-def enrich_incidents(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def enrich_incidents(df: DataFrame, policy: Policy = DEFAULT_POLICY, strict: bool = False) -> DataFrame:
     """The enriched ticket table: every input row kept, eight columns added."""
-    return df.transform(calendar_features).transform(kpi_flags, policy)
+    return df.transform(calendar_features, "aberto", strict).transform(kpi_flags, policy)
 
 
 def decode_fields(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

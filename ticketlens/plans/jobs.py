@@ -56,7 +56,7 @@ def target_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the ticket export unchanged as the raw table."""
-    return layers.land_raw(spark, source_path(source_dir, INCIDENTS))
+    return layers.ingest_raw(spark, source_path(source_dir, INCIDENTS))
 
 
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,13 +22,14 @@ FORECAST_TABLE = "gold.ml_timeseries_features"
 SEGMENT_TABLE = "gold.ml_clustering_features"
 
 
-def land_raw(spark: SparkSession, export_path: str, table: str = RAW_TABLE, format: str = "parquet") -> DataFrame:
+def ingest_raw(spark: SparkSession, export_path: str, table: str = RAW_TABLE, format: str = "parquet") -> DataFrame:
     """Snapshot the export into the raw table: no cast, filter or de-duplication."""
     ensure_namespaces(spark)
     write_table(read_incidents(spark, export_path).select(*TICKET_COLUMNS), table, format)
     return read_table(spark, table)
 
 
+
 def write_enriched(
     raw: DataFrame, table: str = ENRICHED_TABLE, policy: Policy = DEFAULT_POLICY, format: str = "parquet"
 ) -> DataFrame:
@@ -53,7 +54,7 @@ def refresh(spark: SparkSession, export_path: str, policy: Policy = DEFAULT_POLI
     """Rebuild raw, enriched and both feature tables in order; one row per table with
     the number of rows it now holds."""
     ensure_namespaces(spark)
-    raw = land_raw(spark, export_path, format=format)
+    raw = ingest_raw(spark, export_path, format=format)
     enriched = write_enriched(raw, policy=policy, format=format)
     write_forecast_features(enriched, format=format)
     write_segment_features(enriched, format=format)
