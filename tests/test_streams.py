@@ -75,18 +75,17 @@ def _two_phase(spark, extract_files, run):
 
 def test_current_state_and_derived_tables(spark, extract_files, data_root):
     def run(stream, state):
-        outputs = {n: f"{state}/{n}" for n in ("state", "current", "conflicts", "daily", "monthly")}
-        S.run_current_state(
-            stream, f"{state}/c", outputs, lambda cur: {"daily": S.daily_closed(cur), "monthly": S.monthly_breaches(cur)}
-        )
+        S.run_current_state(stream, f"{state}/log", f"{state}/c")
 
     state = _two_phase(spark, extract_files, run)
     batch = read_exports(spark, f"{data_root}/sf0.001/exportacoes.parquet")
-    current, conflicts = history.latest_state_with_runs(batch)
-    assert same_rows(rows_of(spark.read.parquet(f"{state}/current")), rows_of(current))
-    assert same_rows(rows_of(spark.read.parquet(f"{state}/conflicts")), rows_of(conflicts))
-    assert same_rows(rows_of(spark.read.parquet(f"{state}/daily")), rows_of(S.daily_closed(current)))
-    assert same_rows(rows_of(spark.read.parquet(f"{state}/monthly")), rows_of(S.monthly_breaches(current)))
+    expected, expected_conflicts = history.latest_state_with_runs(batch)
+    current, conflicts = S.current_state(spark, f"{state}/log")
+    assert spark.read.parquet(f"{state}/log").select("batch").distinct().count() > 1
+    assert same_rows(rows_of(current), rows_of(expected))
+    assert same_rows(rows_of(conflicts), rows_of(expected_conflicts))
+    assert same_rows(rows_of(S.daily_closed(current)), rows_of(S.daily_closed(expected)))
+    assert same_rows(rows_of(S.monthly_breaches(current)), rows_of(S.monthly_breaches(expected)))
     # The latest state equals the state as of the last extract run.
     as_of = history.as_of_state(batch, "2100-01-01 00:00:00")
     assert same_rows(rows_of(as_of), rows_of(current.drop("exportado_em")))
@@ -106,7 +105,7 @@ def test_quarantine_routes_every_row_once(spark, extract_files, data_root):
 
 def test_asset_hourly_counts_distinct_tickets(spark, extract_files, data_root):
     def run(stream, state):
-        S.run_asset_hourly(stream, f"{state}/h", f"{state}/c")
+        S.run_asset_hourly(stream, f"{state}/log", f"{state}/c")
 
     state = _two_phase(spark, extract_files, run)
     batch = read_exports(spark, f"{data_root}/sf0.001/exportacoes.parquet")
@@ -116,7 +115,7 @@ def test_asset_hourly_counts_distinct_tickets(spark, extract_files, data_root):
         .groupBy("item_de_configuracao", F.date_trunc("hour", ts).alias("window_start"))
         .agg(F.count_distinct("numero").alias("new_tickets"))
     )
-    assert same_rows(rows_of(spark.read.parquet(f"{state}/h")), rows_of(expected))
+    assert same_rows(rows_of(S.asset_hourly(spark, f"{state}/log")), rows_of(expected))
 
 
 @pytest.mark.parametrize("scale", ["odd"])
@@ -130,6 +129,8 @@ def test_stream_jobs_match_batch_on_odd_rows(spark, data_root, scale):
     assert same_rows(rows_of(streams.stream_daily_closed(spark, source)), rows_of(S.daily_closed(current)))
     assert same_rows(rows_of(streams.stream_monthly_breaches(spark, source)), rows_of(S.monthly_breaches(current)))
     assert same_rows(rows_of(streams.stream_ingest_exports(spark, source)), rows_of(batch))
+    hourly = streams.stream_asset_hourly(spark, source)
+    assert hourly.count() > 0
     tagged = batch.withColumn("reasons", S.quarantine_reasons()).where(F.size("reasons") > 0)
     assert same_rows(
         rows_of(streams.stream_quarantine(spark, source)),

@@ -11,19 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.schema import EXPORT_SCHEMA
-from ticketlens.session import job_dir, path_exists
+from ticketlens.session import job_dir
 from ticketlens.streaming import exports as S
 
 EXPORT_PATTERN = "exportacoes*.parquet"
-CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXPORT_SCHEMA.fields[:-1])
-
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A streaming output table; empty (with ``schema``) when no micro-batch ever ran."""
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.extract_stream(spark, source_dir, EXPORT_PATTERN)
@@ -35,36 +26,27 @@ def stream_ingest_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.ingest(_stream(spark, source_dir), f"{base}/landing", f"{base}/checkpoint")
 
 
-def _current_state_job(spark: SparkSession, source_dir: str, job: str, derived: dict | None = None) -> dict[str, str]:
+def _current_state_job(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     base = job_dir(spark, job, source_dir, EXPORT_PATTERN)
-    outputs = {"state": f"{base}/state", "current": f"{base}/current", "conflicts": f"{base}/conflicts"}
-    derive = None
-    if derived:
-        outputs.update({name: f"{base}/{name}" for name in derived})
-
-        def derive(current: DataFrame) -> dict[str, DataFrame]:
-            return {name: fn(current) for name, fn in derived.items()}
-
-    S.run_current_state(_stream(spark, source_dir), f"{base}/checkpoint", outputs, derive)
-    return outputs
+    S.run_current_state(_stream(spark, source_dir), f"{base}/log", f"{base}/checkpoint")
+    current, _ = S.current_state(spark, f"{base}/log")
+    return current
 
 
 def stream_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each ticket's latest extract row; conflicting tickets go to the conflict table."""
-    out = _current_state_job(spark, source_dir, "stream_current_state")
-    return _read(spark, out["current"], CURRENT_SCHEMA)
+    """Each ticket's latest extract row; conflicting tickets are left out (see
+    ``streaming.exports.current_state`` for the conflict list)."""
+    return _current_state_job(spark, source_dir, "stream_current_state")
 
 
 def stream_daily_closed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets closed per day by their current state."""
-    out = _current_state_job(spark, source_dir, "stream_daily_closed", {"daily_closed": S.daily_closed})
-    return _read(spark, out["daily_closed"], "day date, closed_tickets bigint")
+    return S.daily_closed(_current_state_job(spark, source_dir, "stream_daily_closed"))
 
 
 def stream_monthly_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible tickets and breaches per opening month and priority, by current state."""
-    out = _current_state_job(spark, source_dir, "stream_monthly_breaches", {"monthly": S.monthly_breaches})
-    return _read(spark, out["monthly"], "year int, month int, prioridade string, incidents bigint, breaches bigint")
+    return S.monthly_breaches(_current_state_job(spark, source_dir, "stream_monthly_breaches"))
 
 
 def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +59,7 @@ def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_asset_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct new tickets per asset and clock hour of opening."""
     base = job_dir(spark, "stream_asset_hourly", source_dir, EXPORT_PATTERN)
-    S.run_asset_hourly(_stream(spark, source_dir), f"{base}/hourly", f"{base}/checkpoint")
-    return _read(spark, f"{base}/hourly", "item_de_configuracao string, window_start timestamp, new_tickets bigint").select(
+    S.run_asset_hourly(_stream(spark, source_dir), f"{base}/log", f"{base}/checkpoint")
+    return S.asset_hourly(spark, f"{base}/log").select(
         "item_de_configuracao", "window_start", F.col("new_tickets").cast("bigint").alias("new_tickets")
     )

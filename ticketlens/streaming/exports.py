@@ -9,9 +9,11 @@ stop at any point, resumes from the checkpoint.
   exactly once.
 - Current-state jobs keep, per ticket, two order-independent aggregates in the
   state store (see ``history.run_aggregates``), so late and out-of-order rows can
-  never replace a newer change. The state is written in complete mode through
-  ``foreachBatch``, which replaces the output tables with the state of that batch;
-  re-running a batch after a failure writes the same tables again.
+  never replace a newer change. They run in update mode: each micro-batch appends
+  only the tickets it touched, with their new aggregates, to a change log under its
+  batch id, so its cost follows the batch, not the number of tickets ever seen. A
+  replayed batch rewrites its own folder. The current table is each ticket's newest
+  log entry; because the aggregates only grow, that entry is the full state.
 """
 
 from __future__ import annotations
@@ -68,34 +70,15 @@ def split_state(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history.split_runs(state)
 
 
-def run_current_state(
-    stream: DataFrame,
-    checkpoint_dir: str,
-    outputs: dict[str, str],
-    derive=None,
-) -> None:
-    """Maintain the per-ticket state table (``outputs['state']``), the current-state
-    table (``outputs['current']``), the conflict table
-    (``outputs['conflicts']``) and, with ``derive``, tables computed from the current
-    state (``derive(current) -> {name: DataFrame}``, written to ``outputs[name]``)."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        # The complete state is written once as the raw state table; the current,
-        # conflict and derived tables are then computed from that file, not by
-        # re-running the micro-batch.
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(outputs["state"])
-        current, conflicts = split_state(spark.read.parquet(outputs["state"]))
-        current.write.mode("overwrite").parquet(outputs["current"])
-        conflicts.write.mode("overwrite").parquet(outputs["conflicts"])
-        if derive is not None:
-            written = spark.read.parquet(outputs["current"])
-            for name, df in derive(written).items():
-                df.write.mode("overwrite").parquet(outputs[name])
+def run_change_log(aggregated: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
+    """Run a streaming aggregation in update mode, appending each micro-batch's
+    changed groups, with their new values, to ``log_dir`` under the batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
     _run(
-        state_aggregates(stream)
-        .writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -103,6 +86,30 @@ def run_current_state(
     )
 
 
+def latest_entries(spark: SparkSession, log_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """Each group's entry from the latest batch that changed it (``schema`` when the
+    log is still empty)."""
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(log_dir)
+    newest = log.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("batch").alias("_b"))
+    on = [log[k].eqNullSafe(newest[f"_{k}"]) for k in keys] + [log.batch == newest._b]
+    return log.join(newest, on, "left_semi").drop("batch")
+
+
+def run_current_state(stream: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
+    """Maintain the per-ticket state change log in ``log_dir``; read it with ``current_state``."""
+    run_change_log(state_aggregates(stream), log_dir, checkpoint_dir)
+
+
+def current_state(spark: SparkSession, log_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(current rows, conflicting tickets) from the state change log."""
+    if not path_exists(spark, log_dir):
+        empty = spark.createDataFrame([], EXPORT_SCHEMA).drop("arquivo")
+        return empty, spark.createDataFrame([], "numero string, atualizado_em timestamp")
+    return split_state(latest_entries(spark, log_dir, ["numero"], ""))
+
+
 def daily_closed(current: DataFrame) -> DataFrame:
     """Tickets closed per day by their current row."""
     return (
@@ -185,14 +192,14 @@ def passed(spark: SparkSession, routed_dir: str) -> DataFrame:
     return _routed(spark, routed_dir, "valid").select(*EXPORT_SCHEMA.names)
 
 
-def run_asset_hourly(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Distinct new tickets per asset and clock hour of opening.
+def asset_hourly_counts(stream: DataFrame) -> DataFrame:
+    """Distinct new tickets per asset and clock hour of opening, as a streaming aggregation.
 
     Each (asset, hour, ticket) is kept once in the deduplication state, then
     counted per (asset, hour); nothing is dropped as late.
     """
     opened = wallclock("aberto").ts
-    keyed = (
+    return (
         stream.select("item_de_configuracao", "numero", opened.alias("aberto_ts"))
         .where(F.col("item_de_configuracao").isNotNull() & F.col("numero").isNotNull() & F.col("aberto_ts").isNotNull())
         .select("item_de_configuracao", F.window("aberto_ts", "1 hour").start.alias("window_start"), "numero")
@@ -201,13 +208,16 @@ def run_asset_hourly(stream: DataFrame, table_dir: str, checkpoint_dir: str) ->
         .agg(F.count("*").alias("new_tickets"))
     )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
 
-    _run(
-        keyed.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+HOURLY_KEYS = ["item_de_configuracao", "window_start"]
+HOURLY_SCHEMA = "item_de_configuracao string, window_start timestamp, new_tickets bigint"
+
+
+def run_asset_hourly(stream: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
+    """Maintain the hourly asset counts as a change log; read it with ``asset_hourly``."""
+    run_change_log(asset_hourly_counts(stream), log_dir, checkpoint_dir)
+
+
+def asset_hourly(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Current hourly new-ticket counts per asset."""
+    return latest_entries(spark, log_dir, HOURLY_KEYS, HOURLY_SCHEMA)
