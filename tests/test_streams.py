@@ -75,13 +75,14 @@ def _two_phase(spark, extract_files, run):
 
 def test_current_state_and_derived_tables(spark, extract_files, data_root):
     def run(stream, state):
-        S.run_current_state(stream, f"{state}/log", f"{state}/c")
+        S.run_current_state(stream, f"{state}/log", f"{state}/c", compact_every=2)
 
     state = _two_phase(spark, extract_files, run)
     batch = read_exports(spark, f"{data_root}/sf0.001/exportacoes.parquet")
     expected, expected_conflicts = history.latest_state_with_runs(batch)
     current, conflicts = S.current_state(spark, f"{state}/log")
     assert spark.read.parquet(f"{state}/log").select("batch").distinct().count() > 1
+    assert S._snapshot_ids(spark, f"{state}/log")
     assert same_rows(rows_of(current), rows_of(expected))
     assert same_rows(rows_of(conflicts), rows_of(expected_conflicts))
     assert same_rows(rows_of(S.daily_closed(current)), rows_of(S.daily_closed(expected)))
@@ -105,7 +106,7 @@ def test_quarantine_routes_every_row_once(spark, extract_files, data_root):
 
 def test_asset_hourly_counts_distinct_tickets(spark, extract_files, data_root):
     def run(stream, state):
-        S.run_asset_hourly(stream, f"{state}/log", f"{state}/c")
+        S.run_asset_hourly(stream, f"{state}/log", f"{state}/c", compact_every=3)
 
     state = _two_phase(spark, extract_files, run)
     batch = read_exports(spark, f"{data_root}/sf0.001/exportacoes.parquet")

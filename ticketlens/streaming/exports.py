@@ -26,7 +26,7 @@ from ticketlens.functions import eligible, breached, wallclock, well_formed_id
 from ticketlens.operators import history
 from ticketlens.policy import DEFAULT_POLICY, Policy
 from ticketlens.schema import EXPORT_SCHEMA
-from ticketlens.session import path_exists
+from ticketlens.session import child_names, path_exists
 
 
 def extract_stream(
@@ -70,12 +70,55 @@ def split_state(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history.split_runs(state)
 
 
-def run_change_log(aggregated: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
+COMPACT_EVERY = 50
+
+
+def _snapshot_ids(spark: SparkSession, log_dir: str) -> list[int]:
+    """Batch ids of the complete snapshots of a change log."""
+    ids = []
+    for name in child_names(spark, f"{log_dir}_snapshots"):
+        if name.startswith("upto=") and path_exists(spark, f"{log_dir}_snapshots/{name}/_SUCCESS"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _log_view(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """The newest complete snapshot plus every batch after it."""
+    if not path_exists(spark, log_dir):
+        return None
+    log = spark.read.parquet(log_dir)
+    snapshots = _snapshot_ids(spark, log_dir)
+    if not snapshots:
+        return log
+    upto = snapshots[-1]
+    snap = spark.read.parquet(f"{log_dir}_snapshots/upto={upto}")
+    return snap.unionByName(log.where(F.col("batch") > upto))
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    newest = log.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("batch").alias("_b"))
+    on = [log[k].eqNullSafe(newest[f"_{k}"]) for k in keys] + [log.batch == newest._b]
+    return log.join(newest, on, "left_semi")
+
+
+def run_change_log(
+    aggregated: DataFrame, log_dir: str, checkpoint_dir: str, keys: list[str], compact_every: int = COMPACT_EVERY
+) -> None:
     """Run a streaming aggregation in update mode, appending each micro-batch's
-    changed groups, with their new values, to ``log_dir`` under the batch id."""
+    changed groups, with their new values, to ``log_dir`` under the batch id.
+
+    Every ``compact_every`` batches the newest entry of every group is written as a
+    snapshot (``<log_dir>_snapshots/upto=<batch>``), so readers scan the snapshot and
+    the batches after it instead of the whole log. A replayed batch rewrites its own
+    folder and snapshot, which hold the same rows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        if batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            view = _log_view(spark, log_dir).where(F.col("batch") <= batch_id)
+            _newest(view, keys).write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={batch_id}")
 
     _run(
         aggregated.writeStream.outputMode("update")
@@ -89,22 +132,22 @@ def run_change_log(aggregated: DataFrame, log_dir: str, checkpoint_dir: str) ->
 def latest_entries(spark: SparkSession, log_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Each group's entry from the latest batch that changed it (``schema`` when the
     log is still empty)."""
-    if not path_exists(spark, log_dir):
+    view = _log_view(spark, log_dir)
+    if view is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_dir)
-    newest = log.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("batch").alias("_b"))
-    on = [log[k].eqNullSafe(newest[f"_{k}"]) for k in keys] + [log.batch == newest._b]
-    return log.join(newest, on, "left_semi").drop("batch")
+    return _newest(view, keys).drop("batch")
 
 
-def run_current_state(stream: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
+def run_current_state(
+    stream: DataFrame, log_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+) -> None:
     """Maintain the per-ticket state change log in ``log_dir``; read it with ``current_state``."""
-    run_change_log(state_aggregates(stream), log_dir, checkpoint_dir)
+    run_change_log(state_aggregates(stream), log_dir, checkpoint_dir, ["numero"], compact_every)
 
 
 def current_state(spark: SparkSession, log_dir: str) -> tuple[DataFrame, DataFrame]:
     """(current rows, conflicting tickets) from the state change log."""
-    if not path_exists(spark, log_dir):
+    if _log_view(spark, log_dir) is None:
         empty = spark.createDataFrame([], EXPORT_SCHEMA).drop("arquivo")
         return empty, spark.createDataFrame([], "numero string, atualizado_em timestamp")
     return split_state(latest_entries(spark, log_dir, ["numero"], ""))
@@ -213,9 +256,11 @@ HOURLY_KEYS = ["item_de_configuracao", "window_start"]
 HOURLY_SCHEMA = "item_de_configuracao string, window_start timestamp, new_tickets bigint"
 
 
-def run_asset_hourly(stream: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
+def run_asset_hourly(
+    stream: DataFrame, log_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+) -> None:
     """Maintain the hourly asset counts as a change log; read it with ``asset_hourly``."""
-    run_change_log(asset_hourly_counts(stream), log_dir, checkpoint_dir)
+    run_change_log(asset_hourly_counts(stream), log_dir, checkpoint_dir, HOURLY_KEYS, compact_every)
 
 
 def asset_hourly(spark: SparkSession, log_dir: str) -> DataFrame:
