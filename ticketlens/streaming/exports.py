@@ -189,9 +189,10 @@ def quarantine_reasons(policy: Policy = DEFAULT_POLICY) -> Column:
 def run_quarantine(stream: DataFrame, routed_dir: str, checkpoint_dir: str) -> None:
     """Route rows that break a rule to quarantine and the others on as valid.
 
-    Each micro-batch is written once, in one pass, under its batch id and
-    partitioned by route ('quarantine' or 'valid'); a replayed batch replaces its
-    own folder instead of adding to it. Read the routes with ``quarantined`` and
+    Each micro-batch is written once, in one pass, under its batch id, with a
+    ``route`` column ('quarantine' or 'valid'); a replayed batch replaces its own
+    folder instead of adding to it. The route is a column rather than a folder
+    partition so the write needs no sort. Read the routes with ``quarantined`` and
     ``passed``.
     """
     routed = stream.withColumn("reasons", quarantine_reasons()).withColumn(
@@ -199,7 +200,7 @@ def run_quarantine(stream: DataFrame, routed_dir: str, checkpoint_dir: str) -> N
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{routed_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{routed_dir}/batch={batch_id}")
 
     _run(
         routed.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -213,8 +214,8 @@ ROUTED_SCHEMA = StructType(
     EXPORT_SCHEMA.fields
     + [
         StructField("reasons", ArrayType(StringType())),
-        StructField("batch", LongType()),
         StructField("route", StringType()),
+        StructField("batch", LongType()),
     ]
 )
 
