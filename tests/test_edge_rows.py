@@ -263,3 +263,18 @@ def test_strict_parsing_fails_on_malformed_times(spark):
 def test_weekend_days_are_configurable(spark):
     df = spark.createDataFrame([(1,), (6,), (7,), (None,)], "dia_semana int")
     assert [r.is_fim_semana for r in enrich.weekend_flag(df, days=(6, 7)).collect()] == [0, 1, 1, 0]
+
+
+def test_backlog_keeps_unclosed_tickets_open(spark):
+    rows = [
+        {"numero": "A", "aberto": "01/01/2024 10:00:00", "encerrado": "02/01/2024 10:00:00"},
+        {"numero": "B", "aberto": "01/01/2024 11:00:00", "encerrado": None},
+        {"numero": "C", "aberto": "03/01/2024 09:00:00", "encerrado": "01/01/2024 09:00:00"},
+        {"numero": "C", "aberto": "03/01/2024 09:00:00", "encerrado": "bad"},
+    ]
+    got = [tuple(r) for r in reports.daily_backlog(tickets(spark, rows)).orderBy("day").collect()]
+    assert got == [
+        (dt.date(2024, 1, 1), 2, 1, 2),
+        (dt.date(2024, 1, 2), 0, 1, 1),
+        (dt.date(2024, 1, 3), 1, 0, 1),
+    ]

@@ -274,7 +274,13 @@ def daily_backlog(raw: DataFrame) -> DataFrame:
                 F.array(
                     F.struct(F.col("o").alias("day"), one.alias("op"), zero.alias("cl"), zero.alias("done")),
                     F.struct(F.col("c").alias("day"), zero.alias("op"), one.alias("cl"), zero.alias("done")),
-                    F.struct(F.greatest("o", "c").alias("day"), zero.alias("op"), zero.alias("cl"), one.alias("done")),
+                    # greatest() skips NULLs, so a ticket never closed must not complete.
+                    F.struct(
+                        F.when(F.col("c").isNotNull(), F.greatest("o", "c")).alias("day"),
+                        zero.alias("op"),
+                        zero.alias("cl"),
+                        one.alias("done"),
+                    ),
                 )
             ).alias("e")
         )
