@@ -45,13 +45,12 @@ def _ticket_row() -> Column:
     return F.struct(*TICKET_COLUMNS)
 
 
-def latest_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ticket's row at its greatest change time, and the tickets in conflict there.
+def newest_candidates(rows: DataFrame) -> DataFrame:
+    """Each ticket's distinct rows at its greatest change time, with ``_versions``, the
+    number of such rows (1 means no conflict).
 
     ``rows`` has the ticket columns and ``atualizado_em``; a NULL change time ranks
-    below any real one (used for rows landed without one). Rows equal in all
-    columns count once. Returns (current, conflicts); conflicts hold ``numero`` and
-    ``atualizado_em``.
+    below any real one (used for rows landed without one).
     """
     key = F.coalesce(F.unix_micros("atualizado_em"), F.lit(LONG_MIN))
     distinct = (
@@ -61,14 +60,27 @@ def latest_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("_k", key)
     )
     newest = distinct.groupBy(F.col("numero").alias("_n")).agg(F.max("_k").alias("_max_k"))
-    at_newest = distinct.join(
+    return distinct.join(
         newest, (distinct.numero == newest._n) & (distinct._k == newest._max_k), "left_semi"
     ).withColumn("_versions", F.count("*").over(Window.partitionBy("numero")))
-    current = at_newest.where(F.col("_versions") == 1).select(*TICKET_COLUMNS, "atualizado_em")
-    conflicts = at_newest.where(F.col("_versions") > 1).select("numero", "atualizado_em").distinct()
+
+
+def split_candidates(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current rows, conflicting tickets with their change time) from ``newest_candidates``."""
+    current = candidates.where(F.col("_versions") == 1).select(*TICKET_COLUMNS, "atualizado_em")
+    conflicts = candidates.where(F.col("_versions") > 1).select("numero", "atualizado_em").distinct()
     return current, conflicts
 
 
+def latest_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ticket's row at its greatest change time, and the tickets in conflict there.
+
+    Rows equal in all columns count once. Returns (current, conflicts); conflicts hold
+    ``numero`` and ``atualizado_em``.
+    """
+    return split_candidates(newest_candidates(rows))
+
+
 def run_aggregates(rows: DataFrame) -> DataFrame:
     """Per ticket: ``hi``, the greatest (change time, row, change time, run time), and
     ``lo``, the smallest row at the greatest change time. Both are plain aggregates,
@@ -117,6 +129,25 @@ def as_of_state(exports: DataFrame, at: dt.datetime | str = "2025-07-01 00:00:00
     return current
 
 
+def merge_rows(base: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ticket table and the extract rows as one set of candidate rows."""
+    if "atualizado_em" not in base.columns:
+        base = base.withColumn("atualizado_em", F.lit(None).cast("timestamp"))
+    return base.select(*TICKET_COLUMNS, "atualizado_em").unionByName(feed.select(*TICKET_COLUMNS, "atualizado_em"))
+
+
+def held_back(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows a merge holds back, with a reason: every row with a NULL id, and the
+    differing candidate rows of tickets in conflict."""
+    null_ids = rows.where(F.col("numero").isNull()).withColumn("reason", F.lit("null_id"))
+    conflicting = (
+        candidates.where(F.col("_versions") > 1)
+        .select(*TICKET_COLUMNS, "atualizado_em")
+        .withColumn("reason", F.lit("conflict"))
+    )
+    return null_ids.unionByName(conflicting).select(*TICKET_COLUMNS, "atualizado_em", "reason").distinct()
+
+
 def upsert(base: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge extract rows into a ticket table by id, latest change wins.
 
@@ -126,16 +157,10 @@ def upsert(base: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     tickets whose candidates at the winning change time differ, each with a reason.
     Merging the same feed into the result again gives the same result.
     """
-    if "atualizado_em" not in base.columns:
-        base = base.withColumn("atualizado_em", F.lit(None).cast("timestamp"))
-    rows = base.select(*TICKET_COLUMNS, "atualizado_em").unionByName(feed.select(*TICKET_COLUMNS, "atualizado_em"))
-    merged, conflicts = latest_state(rows)
-    null_ids = rows.where(F.col("numero").isNull()).withColumn("reason", F.lit("null_id"))
-    at_conflict = rows.join(
-        conflicts.withColumnRenamed("atualizado_em", "_t"), "numero"
-    ).where(F.col("atualizado_em").eqNullSafe(F.col("_t"))).drop("_t").withColumn("reason", F.lit("conflict"))
-    held = null_ids.unionByName(at_conflict).select(*TICKET_COLUMNS, "atualizado_em", "reason").distinct()
-    return merged, held
+    rows = merge_rows(base, feed)
+    candidates = newest_candidates(rows)
+    merged, _ = split_candidates(candidates)
+    return merged, held_back(rows, candidates)
 
 
 def versions(exports: DataFrame) -> DataFrame:

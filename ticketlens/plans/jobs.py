@@ -278,9 +278,15 @@ def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the extracts into the raw tickets by id; write the merged and held-back tables."""
-    merged, held = H.upsert(raw_incidents(spark, source_dir), raw_exports(spark, source_dir))
-    write_table(held, MERGE_HELD_TABLE)
-    write_table(merged, MERGED_TABLE)
+    rows = H.merge_rows(raw_incidents(spark, source_dir), raw_exports(spark, source_dir))
+    # Both tables come from the same candidate rows; keep them for the two writes.
+    candidates = H.newest_candidates(rows).persist()
+    try:
+        merged, _ = H.split_candidates(candidates)
+        write_table(H.held_back(rows, candidates), MERGE_HELD_TABLE)
+        write_table(merged, MERGED_TABLE)
+    finally:
+        candidates.unpersist()
     return read_table(spark, MERGED_TABLE)
 
 
