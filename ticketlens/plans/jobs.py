@@ -233,9 +233,13 @@ DEDUPED_TABLE = "bronze.incidentes_dedup"
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write valid rows to the valid raw table and bad rows, with reasons, to quarantine."""
-    tagged = Q.tag_violations(raw_incidents(spark, source_dir))
-    write_table(tagged.where(F.size("reasons") == 0).select(*TICKET_COLUMNS), VALID_TABLE)
-    write_table(tagged.where(F.size("reasons") > 0), QUARANTINE_TABLE)
+    # Both tables come from the same tagged rows; keep them for the two writes.
+    tagged = Q.tag_violations(raw_incidents(spark, source_dir)).persist()
+    try:
+        write_table(tagged.where(F.size("reasons") == 0).select(*TICKET_COLUMNS), VALID_TABLE)
+        write_table(tagged.where(F.size("reasons") > 0), QUARANTINE_TABLE)
+    finally:
+        tagged.unpersist()
     return read_table(spark, QUARANTINE_TABLE)
 
 
