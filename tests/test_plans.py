@@ -57,3 +57,30 @@ def test_flag_filter_reaches_the_enriched_scan(spark, data_root):
     p = plan(features.daily_volume(enriched))
     scan = [line for line in p.splitlines() if "FileScan" in line][0]
     assert "PushedFilters: [IsNotNull(valido_kpi), EqualTo(valido_kpi,true)]" in scan
+
+
+@pytest.mark.parametrize("job", ["repeat_incidents", "asset_episodes", "manual_after_alert"])
+def test_asset_windows_partition_by_time_bucket(spark, data_root, job):
+    p = plan(getattr(jobs, job)(spark, f"{data_root}/sf0.01"))
+    windows = [line for line in p.splitlines() if "Window [" in line and "_bucket" in line]
+    assert windows, p
+    for line in p.splitlines():
+        if "Exchange hashpartitioning(item_de_configuracao" in line and "_bucket" not in line:
+            # Only the one-row-per-bucket carry of asset_episodes may shuffle by asset alone.
+            assert job == "asset_episodes", line
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["as_of_state", "ticket_history", "team_handoffs", "export_file_audit", "repeat_incidents",
+     "duplicate_ids", "column_profile", "critical_groups"],
+)
+def test_ticket_level_work_never_funnels_into_one_task(spark, data_root, job):
+    p = plan(getattr(jobs, job)(spark, f"{data_root}/sf0.01"))
+    assert "Exchange SinglePartition" not in p
+
+
+def test_global_counts_merge_partial_rows(raw):
+    # A global aggregate moves one partial row per partition into the final task.
+    p = plan(quality.contract_violations(raw))
+    assert "partial_count" in p and "Exchange SinglePartition" in p
