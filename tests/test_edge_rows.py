@@ -18,6 +18,7 @@ def tickets(spark, rows, **defaults):
     return spark.createDataFrame(full, TICKET_SCHEMA)
 
 
+# Tickets made up for the test, some with deliberately malformed values.
 EDGE = [
     # id, priority, status, parent, duration, opened, dow, hour, weekend, eligible, breached
     ("INC0000001", "1 - Crítica", "Encerrado", None, 14400, "06/01/2024 23:59:59", 7, 23, 1, True, False),
@@ -200,6 +201,7 @@ def test_low_priority_limits(spark):
     assert not any(r.ola_violado for r in enrich.enrich_incidents(df).collect())
 
 
+# A made-up valid ticket; each entry of BREAKS corrupts one field on purpose.
 VALID = {"numero": "INC0000001", "prioridade": "2 - Alta", "grupo_designado": "g", "aberto": "01/01/2024 10:00:00",
          "resolvido": "01/01/2024 11:00:00", "encerrado": "01/01/2024 12:00:00", "duracao": 3600,
          "descricao_resumida": "t", "aberto_por": "Manual", "status": "Encerrado", "entrou_para_kpi": "SIM",

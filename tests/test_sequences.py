@@ -26,8 +26,9 @@ def _stamp(base, seconds):
 
 @pytest.fixture(scope="module")
 def hot_asset(spark):
-    """One asset with most rows: openings at and one second over each look-back,
-    across bucket boundaries, repeated rows, equal openings and unparsable times."""
+    """Made-up tickets: one asset with most rows, openings at and one second over each
+    look-back, across bucket boundaries, repeated rows, equal openings and
+    deliberately unparsable times."""
     base = dt.datetime(2024, 3, 9, 22, 59, 0)
     offsets = [0, 0, 1800, 3600, 7201, 7201, 10801, 12601, 12602, 99000, 185400, 185401, 271802, 300000]
     rows = []
@@ -79,6 +80,7 @@ def test_manual_after_alert_picks_latest_then_greatest_id(spark):
 
 
 def _links_df(spark, pairs):
+    """Made-up tickets holding only the given (ticket, parent) links."""
     return _tickets(spark, [{"numero": n, "incidente_pai": p, "descricao_resumida": "t"} for n, p in pairs])
 
 
