@@ -15,9 +15,11 @@ from ticketlens.session import job_dir
 from ticketlens.streaming import exports as S
 
 EXPORT_PATTERN = "exportacoes*.parquet"
+# Files per micro-batch: a backlog of extracts is drained in bounded batches.
+FILES_PER_BATCH = 500
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.extract_stream(spark, source_dir, EXPORT_PATTERN)
+    return S.extract_stream(spark, source_dir, EXPORT_PATTERN, FILES_PER_BATCH)
 
 
 def stream_ingest_exports(spark: SparkSession, source_dir: str) -> DataFrame:
