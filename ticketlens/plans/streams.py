@@ -18,6 +18,7 @@ EXPORT_PATTERN = "exportacoes*.parquet"
 # Files per micro-batch: a backlog of extracts is drained in bounded batches.
 FILES_PER_BATCH = 500
 
+
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.extract_stream(spark, source_dir, EXPORT_PATTERN, FILES_PER_BATCH)
 
