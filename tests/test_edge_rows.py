@@ -262,6 +262,12 @@ def test_strict_parsing_fails_on_malformed_times(spark):
         enrich.parse_opened(bad, strict=True).collect()
 
 
+def test_other_layouts_parse_with_a_pattern(spark):
+    df = tickets(spark, [{"numero": "A", "aberto": "2024-03-01 10:00:00"}, {"numero": "B", "aberto": "01/03/2024 10:00:00"}])
+    got = {r.numero: r.aberto_ts for r in enrich.parse_opened(df, format="yyyy-MM-dd HH:mm:ss").collect()}
+    assert got["A"] == dt.datetime(2024, 3, 1, 10, 0) and got["B"] is None
+
+
 def test_weekend_days_are_configurable(spark):
     df = spark.createDataFrame([(1,), (6,), (7,), (None,)], "dia_semana int")
     assert [r.is_fim_semana for r in enrich.weekend_flag(df, days=(6, 7)).collect()] == [0, 1, 1, 0]

@@ -8,17 +8,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions import any_limit, breached, decode_flag, eligible, seconds_between, wallclock
+from ticketlens.functions import (
+    DATETIME_FORMAT,
+    any_limit,
+    breached,
+    decode_flag,
+    eligible,
+    seconds_between,
+    wallclock,
+)
 from ticketlens.policy import DEFAULT_POLICY, Policy
 
 
-def parse_opened(df: DataFrame, text: str = "aberto", out: str = "aberto_ts", strict: bool = False) -> DataFrame:
+def parse_opened(
+    df: DataFrame,
+    format: str = DATETIME_FORMAT,
+    strict: bool = False,
+    text: str = "aberto",
+    out: str = "aberto_ts",
+) -> DataFrame:
     """Adds the parsed opening time and keeps the text column.
 
     Malformed text (other layouts, stray spaces, impossible dates) gives NULL; with
-    ``strict`` the job fails on the first malformed non-NULL value instead.
+    ``strict`` the job fails on the first malformed non-NULL value instead. The
+    export's own layout is parsed from its integer fields as UTC wall-clock time;
+    any other ``format`` uses Spark's pattern parser in the session time zone.
     """
-    ts = wallclock(text).ts
+    if format == DATETIME_FORMAT:
+        ts = wallclock(text).ts
+    else:
+        ts = F.try_to_timestamp(F.col(text), F.lit(format))
     if strict:
         bad = F.col(text).isNotNull() & ts.isNull()
         ts = F.when(bad, F.raise_error(F.concat(F.lit("malformed date-time: "), F.col(text)))).otherwise(ts)
@@ -38,7 +57,7 @@ def calendar_features(df: DataFrame, text: str = "aberto", strict: bool = False)
     """
     wc = wallclock(text)
     return (
-        df.transform(parse_opened, text, "aberto_ts", strict)
+        df.transform(parse_opened, strict=strict, text=text)
         .withColumns(
             {
                 "data_abertura": wc.date,
