@@ -86,24 +86,33 @@ def _rule_checks(policy: Policy) -> list[tuple[str, str, Column]]:
 
 
 def contract_violations(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Violations per (rule, column): one row for each of the 25 rules, even at 0."""
+    """Violations per (rule, column): one row for each of the 25 rules, even at 0.
+
+    The row-level rules are one pass of conditional counts. Repeated ids are counted
+    apart, as rows minus one per id, on the id column alone: mixing a distinct
+    count into the same aggregate would make Spark emit every row twice.
+    """
     checks = _rule_checks(policy)
-    counted = raw.agg(
-        *[F.count_if(pred).alias(f"{rule}:{col}") for rule, col, pred in checks],
-        (F.count("numero") - F.count_distinct("numero")).alias("unique:numero"),
-    )
-    names = [f"{rule}:{col}" for rule, col, _ in checks]
-    names.insert(len(REQUIRED_COLUMNS), "unique:numero")
+    counted = raw.agg(*[F.count_if(pred).alias(f"{rule}:{col}") for rule, col, pred in checks])
     stacked = counted.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("k"), F.col(f"`{n}`").cast("bigint").alias("violations")) for n in names])
+            F.array(
+                *[
+                    F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                             F.col(f"`{rule}:{col}`").cast("bigint").alias("violations"))
+                    for rule, col, _ in checks
+                ]
+            )
         ).alias("r")
+    ).select("r.*")
+    repeats = (
+        raw.where(F.col("numero").isNotNull())
+        .groupBy("numero")
+        .agg(F.count("*").alias("n"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
+        .select(F.lit("unique").alias("rule"), F.lit("numero").alias("column_name"), "violations")
     )
-    return stacked.select(
-        F.split("r.k", ":").getItem(0).alias("rule"),
-        F.split("r.k", ":").getItem(1).alias("column_name"),
-        F.col("r.violations").alias("violations"),
-    )
+    return stacked.unionByName(repeats)
 
 
 def unknown_label_values(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
