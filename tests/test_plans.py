@@ -39,10 +39,11 @@ def test_top_k_is_planned(raw):
     assert "TakeOrderedAndProject" in plan(reports.recurring_assets(enrich.enrich_incidents(raw)))
 
 
-def test_band_table_is_broadcast(spark, data_root, raw):
+@pytest.mark.parametrize("scoring", ["breach_attainment", "volume_attainment", "monthly_attainment"])
+def test_band_table_is_broadcast(spark, data_root, raw, scoring):
     bands = read_targets(spark, f"{data_root}/sf0.01/metas_kpi.parquet")
-    p = plan(targets.breach_attainment(enrich.enrich_incidents(raw), bands))
-    assert "Broadcast" in p
+    p = plan(getattr(targets, scoring)(enrich.enrich_incidents(raw), bands))
+    assert "BroadcastExchange" in p and "SortMergeJoin" not in p
 
 
 def test_scan_reads_only_needed_columns(raw):
