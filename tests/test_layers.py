@@ -50,3 +50,31 @@ def test_upsert_is_idempotent(spark, data_root):
     merged, _ = history.upsert(read_incidents(spark, f"{source}/incidentes.parquet"), feed)
     again, _ = history.upsert(merged, feed)
     assert same_rows(rows_of(merged), rows_of(again))
+
+
+def test_refresh_in_a_second_session_replaces_the_tables(data_root):
+    """A new session has an empty catalog but finds the old table folders."""
+    import subprocess
+    import sys
+    import tempfile
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[1]
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
+    script = (
+        "import sys; sys.path.insert(0, sys.argv[1])\n"
+        "from pyspark.sql import SparkSession\n"
+        "from ticketlens.plans import jobs\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".config('spark.sql.warehouse.dir', sys.argv[2]).getOrCreate()\n"
+        "print(sorted((r.table_name, r.row_count) for r in jobs.refresh_all_layers(s, sys.argv[3]).collect()))\n"
+    )
+    outputs = []
+    for _ in range(2):
+        done = subprocess.run(
+            [sys.executable, "-c", script, str(root), warehouse, f"{data_root}/odd"],
+            capture_output=True, text=True, timeout=600,
+        )
+        assert done.returncode == 0, done.stderr[-2000:]
+        outputs.append(done.stdout.strip().splitlines()[-1])
+    assert outputs[0] == outputs[1]
