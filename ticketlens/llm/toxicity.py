@@ -30,11 +30,11 @@ class Settings:
     that training reads. ``alpha``, ``beta``, ``l1``, ``l2``: the usual FTRL constants."""
 
     bits: int = 22
-    max_rows: int = 12_000
+    max_rows: int = 16_000
     epochs: int = 3
-    alpha: float = 0.15
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 6.0
     l2: float = 1.0
 
 
@@ -44,13 +44,13 @@ def features(text: str, bits: int) -> np.ndarray:
     words = [w.strip(".,;:!?\"'()[]") for w in text.lower().split()]
     h = word_hashes(words)
     if not len(h):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int32)
     grams = [mixed(h)]
     if len(h) > 1:
         grams.append(chained(h, 2))
     if len(h) > 2:
         grams.append(mixed(mixed(h[:-2]) * np.uint64(3) + h[2:]))
-    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int64)
+    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray, float]:
@@ -64,7 +64,7 @@ def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> tup
         l1 = np.where(at == size, 0.0, s.l1)
         return np.where(np.abs(zi) <= l1, 0.0, -(zi - np.sign(zi) * l1) / ((s.beta + np.sqrt(n[at])) / s.alpha + s.l2))
 
-    rows = [np.append(np.unique(r), size) for r in rows]
+    rows = [np.append(np.unique(r), np.int32(size)) for r in rows]
     for _ in range(s.epochs):
         for at, y in zip(rows, labels, strict=True):
             w = weights(at)
