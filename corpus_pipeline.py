@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.llm import exact_dedup, jobs, mixing, near_dedup, packing, quality_rules
 from ticketlens.session import state_root
@@ -17,7 +18,8 @@ from ticketlens.session import state_root
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("_row"))
+    return quality_rules.judge(rows).where("kept").select("_row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

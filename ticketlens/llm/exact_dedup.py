@@ -64,11 +64,11 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The rows that stay, with all their columns."""
-    names = documents.columns
+    packed = documents.select("doc_id", "text", F.struct("*").alias("_row"))
     # Rows that repeat id and text are counted on hashes, so that only they need a full comparison.
     rows = _keyed(documents, "doc_id").groupBy("doc_id", "_length", *_KEY).agg(F.count("*").alias("_repeats"))
     staying = rows.join(_groups(documents), _KEY).where(_stays())
     on = ["_h1", "_h2", "text_sha256", "_length"]
     staying = staying.select(*on, F.col("doc_id").alias("_stay_id"), "_repeats")
-    kept = _keyed(documents, *names).join(staying, on).where(F.col("doc_id").eqNullSafe(F.col("_stay_id")))
-    return keep_once(kept, "_repeats", ["doc_id", *on], names)
+    kept = _keyed(packed, "doc_id", "_row").join(staying, on).where(F.col("doc_id").eqNullSafe(F.col("_stay_id")))
+    return keep_once(kept, "_repeats", ["doc_id", *on], ["_row"]).select("_row.*")

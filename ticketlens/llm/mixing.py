@@ -161,7 +161,6 @@ def taken_words(mix: Mix) -> DataFrame:
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with the one at a cut
     taken whole or not at all, whichever is nearer. Documents without words are in no block."""
-    names = documents.columns
-    rows = documents.select(*names, F.col("source").alias("_source"), _key().alias("_key"))
+    rows = documents.select(F.struct("*").alias("_row"), F.col("source").alias("_source"), _key().alias("_key"))
     times = (F.col("_times") + F.floor(F.col("_extra") + 0.5)).cast("int")
-    return _shares(rows, mix).where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*names)
+    return _shares(rows, mix).where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select("_row.*")

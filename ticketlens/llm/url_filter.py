@@ -77,7 +77,8 @@ def _strength(groups: DataFrame) -> DataFrame:
     below = between + (size - 1) * within
     r = F.when(below > 0, (between - within) / below)
     # Groups that differ no more than by chance, or a single group, shrink almost wholly.
-    return sums.select((1 / F.least(F.greatest(F.coalesce(r, F.lit(0.0)), F.lit(1e-4)), F.lit(0.99)) - 1).alias("m"))
+    # A prior weighs one page at least, so a single page never decides.
+    return sums.select((1 / F.least(F.greatest(F.coalesce(r, F.lit(0.0)), F.lit(1e-4)), F.lit(0.5)) - 1).alias("m"))
 
 
 def reputations(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
