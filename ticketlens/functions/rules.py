@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.policy import DEFAULT_POLICY, Policy
 
-ID_PATTERN = r"^INC[0-9]{7}$"
+ID_PATTERN = r"^INC[0-9]{7}\z"
 
 
 def _limit_case(prio: Column, limits: dict[str, int]) -> Column:

@@ -1,9 +1,8 @@
 """Chi-square tail probability, as a vectorised pandas UDF.
 
-The upper tail of the chi-square distribution with k degrees of freedom at x
-is the regularised upper incomplete gamma function Q(k/2, x/2), evaluated with
-its power series below a + 1 and its continued fraction above (the standard
-split that keeps both expansions fast and accurate).
+For whole degrees of freedom k the upper tail at x is a finite sum. With h = x / 2 it
+is the sum of exp(-h) h^s / Gamma(s + 1) over s = k/2 - 1, k/2 - 2, ... down to 0 for
+even k, and down to 1/2, plus erfc(sqrt(h)), for odd k.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
@@ -19,54 +19,39 @@ from pyspark.sql.types import DoubleType
 # Ship this module's code with the UDF, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
+_BLOCK = 1 << 20
 
 
-def _lower_series(a: float, x: float) -> float:
-    term = total = 1.0 / a
-    n = a
-    for _ in range(10_000):
-        n += 1.0
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+def chi2_upper_tail(x: float, k: int) -> float:
+    """P(X > x) for X ~ chi-square with ``k`` (whole) degrees of freedom.
 
-
-def _upper_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def chi2_upper_tail(x: float, k: float) -> float:
-    """P(X > x) for X ~ chi-square with k degrees of freedom."""
-    if x is None or k is None or math.isnan(x) or k <= 0:
-        return 1.0
-    if x <= 0:
+    Terms are summed in blocks from their logarithms, so neither a large x nor a large k
+    overflows. The terms rise up to s = h and fall after it; a block on the way up from the
+    top that adds nothing any more ends the sum, as all later terms are smaller still.
+    """
+    if x is None or k is None or math.isnan(x) or k <= 0 or x <= 0:
         return 1.0
-    a, half = k / 2.0, x / 2.0
-    if half < a + 1.0:
-        return max(0.0, min(1.0, 1.0 - _lower_series(a, half)))
-    return max(0.0, min(1.0, _upper_fraction(a, half)))
+    h, top, low = x / 2, k / 2 - 1, (k % 2) / 2
+    total = math.erfc(math.sqrt(h)) if k % 2 else 0.0
+    # Begin at the largest term and go both ways.
+    peak = min(top, low + max(0, math.floor(h - low)))
+    if top < low:
+        return min(1.0, total)
+    first = peak * math.log(h) - h - math.lgamma(peak + 1)
+    for step, count in ((-1, round(peak - low)), (1, round(top - peak))):
+        log, s = first, peak
+        while count > 0:
+            n = min(count, _BLOCK)
+            ratios = np.log(h / (s + 1 + np.arange(n))) if step > 0 else np.log((s - np.arange(n)) / h)
+            logs = log + np.cumsum(ratios)
+            added = float(np.exp(logs).sum())
+            total += added
+            if added <= total * 1e-18:
+                break
+            log, s, count = float(logs[-1]), s + step * n, count - n
+    return min(1.0, total + math.exp(first))
 
 
 @pandas_udf(DoubleType())
 def chi2_sf(x: pd.Series, k: pd.Series) -> pd.Series:
-    return pd.Series([chi2_upper_tail(float(a), float(b)) for a, b in zip(x, k)], dtype="float64")
+    return pd.Series([chi2_upper_tail(float(a), int(b)) for a, b in zip(x, k)], dtype="float64")

@@ -78,7 +78,9 @@ def top_assets(exports: DataFrame, share: float = 0.01) -> DataFrame:
 def stratified_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Rows kept independently with probability ``fraction``, reproducible for a seed.
 
-    Bernoulli sampling at one rate keeps each priority stratum at that rate, NULL
-    priority included, without knowing the strata in advance.
+    Each row is decided by a hash of the seed, its file and its position there, so the
+    sample does not depend on how files are split into tasks. One rate for all rows keeps
+    each priority stratum at that rate, NULL priority included. ``raw`` must be read from files.
     """
-    return raw.select(*TICKET_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return raw.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000)).select(*TICKET_COLUMNS)

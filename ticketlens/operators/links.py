@@ -6,8 +6,7 @@ aggregations, one round per step:
 - ``parent_roots`` uses pointer jumping: every unresolved ticket replaces its
   pointer by its pointer's pointer, so a chain of length d resolves in about
   log2(d) rounds.
-- ``incident_families`` propagates the smallest id over the links, with the same
-  shortcut applied to labels, until no label changes.
+- ``incident_families`` are the connected components of the links.
 
 Each round's result is checkpointed to the shared checkpoint folder, which cuts
 the growing lineage and lets a lost executor be recovered from the last round
@@ -20,8 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.operators.components import connected_components
 from ticketlens.session import state_root
 
+
 def _links(raw: DataFrame) -> DataFrame:
     return (
         raw.select("numero", "incidente_pai")
@@ -94,33 +95,8 @@ def incident_families(raw: DataFrame) -> DataFrame:
     """Connected components of the undirected parent-link graph (self-links left out);
     each family is named by its smallest id and sized by its number of tickets."""
     links = _links(raw).where(F.col("numero") != F.col("incidente_pai"))
-    edges = _cut(
-        links.select(F.col("numero").alias("a"), F.col("incidente_pai").alias("b"))
-        .unionByName(links.select(F.col("incidente_pai").alias("a"), F.col("numero").alias("b")))
-        .distinct()
-    )
-    labels = _cut(edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    # Labels only decrease and are ids of the same family, so the loop ends.
-    while True:
-        # Smallest label among a node and its neighbours (map-side partial min).
-        offered = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        merged = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Shortcut: take the label of the label.
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = merged.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("_up", "label")).alias("label")
-        )
-        jumped = _cut(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("family_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("numero"), F.col("label").alias("family_id"), "family_size"
+    labels = connected_components(links.select(F.col("numero").alias("a"), F.col("incidente_pai").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("family_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("numero"), F.col("component").alias("family_id"), "family_size"
     )

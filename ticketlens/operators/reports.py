@@ -123,12 +123,14 @@ def near_misses(enriched: DataFrame, policy: Policy = DEFAULT_POLICY, share: tup
     limit = kpi_limit(policy)
     has_id = F.col("numero").isNotNull()
     d = F.col("duracao")
+    # Only durations within the limit are multiplied, so an absurdly long one cannot overflow.
+    close = F.when(d <= limit, d * den >= limit * num)
     return (
         eligible_only(enriched)
         .groupBy("prioridade", "produto")
         .agg(
             F.count("numero").alias("eligible"),
-            F.count_if(has_id & (d * den >= limit * num) & (d <= limit)).alias("near_misses"),
+            F.count_if(has_id & close).alias("near_misses"),
             F.count_if(has_id & (d > limit)).alias("breaches"),
         )
     )

@@ -2,9 +2,8 @@
 
 A band is (measure, priority, minimo, maximo, score) with inclusive bounds and
 a NULL maximo meaning no upper bound. Counts are aggregated first, then joined
-to the bands on priority with a range condition. The band table is a small
-configuration table; it is broadcast only after its row count is checked, and
-joined with a regular shuffle join otherwise.
+to the bands on priority with a range condition; the planner picks the join by
+the size of the band table.
 """
 
 from __future__ import annotations
@@ -15,19 +14,10 @@ from pyspark.sql import functions as F
 from ticketlens.operators.filters import focus_with_year
 from ticketlens.policy import DEFAULT_POLICY, Policy
 
-BROADCAST_MAX_ROWS = 10_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def bands_of(targets: DataFrame, measure: str) -> DataFrame:
-    return checked_broadcast(
-        targets.where(F.col("medida") == measure).select(
-            F.col("prioridade").alias("_band_prio"), "minimo", "maximo", "atingimento_pct"
-        )
+    return targets.where(F.col("medida") == measure).select(
+        F.col("prioridade").alias("_band_prio"), "minimo", "maximo", "atingimento_pct"
     )
 
 

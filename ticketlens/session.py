@@ -8,14 +8,10 @@ checkpoint folder, so reliable ``DataFrame.checkpoint()`` works too.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-_PACKAGE = Path(__file__).resolve().parent
-
 
 def state_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -29,22 +25,15 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.cache
-def code_version() -> str:
-    """Digest of the package source, so state written by other code is never resumed."""
-    h = hashlib.sha1()
-    for path in sorted(_PACKAGE.rglob("*.py")):
-        h.update(path.relative_to(_PACKAGE).as_posix().encode("utf-8"))
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+# Raise this when the stored state of a job changes its meaning; jobs then start anew.
+STATE_VERSION = 2
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs and this code: rerunning the
-    same job on the same inputs resumes its state; other inputs or another version
-    of the code never share it."""
+    """A stable folder for one job over given inputs: rerunning the same job on the same
+    inputs resumes its state, also after an upgrade that keeps ``STATE_VERSION``."""
     digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{state_root(spark)}/ticketlens/{job}/{code_version()}-{digest}"
+    return f"{state_root(spark)}/ticketlens/{job}/v{STATE_VERSION}-{digest}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -60,3 +49,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(jvm_path)]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; a missing path is an error."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory()
