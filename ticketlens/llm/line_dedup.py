@@ -5,7 +5,7 @@ An exact set-similarity join over the lines' word sets:
 1. Words are counted over all lines, in hashed buckets, and each line's words are ordered by
    rarity. Two sets that overlap enough must share one of their first, rarest words.
 2. Lines that share such a word are compared by length, by the word's place in both, and by a
-   64-bit map of their words. Each filter only rules out pairs that cannot overlap enough.
+   64-bit map in which every word flips one bit. Each filter only rules out pairs that cannot overlap enough.
 3. Lines that may match are gathered in clusters and compared on their full word sets.
 
 A line is removed when an earlier line, by document id and line number, has the same words or
@@ -23,48 +23,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.overlap import TASK, comparer, dealt, in_blocks, meetings
-from ticketlens.llm.text import checkpointed, id_text, mixed, runs, whole, word_hashes
+from ticketlens.llm.text import checkpointed, id_text, mixed, runs, whole
 from ticketlens.operators.components import connected_components
 
-RARITY_BITS, SLICES = 20, 64
+RARITY_BITS, SLICES = 22, 64
 LEAST_WORDS = 5
+# Characters whose words are hashed at once.
+CHARS = 2_000_000
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 # Most lines under one word that are compared there, and lines in a block of a cluster.
 COMPARED, BLOCK = 4000, 1000
 
 
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the number of the line it stands in. Works on the bytes of all words at once."""
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    start, size = edges[::2], edges[1::2] - edges[::2]
+    if not len(start):
+        return np.empty(0, np.uint64), np.empty(0, int)
+    at = np.cumsum(size) - size
+    powers = np.cumprod(np.full(size.max(), _BASE))
+    letters = raw[~space].astype(np.uint64) + np.uint64(1)
+    letters *= powers[np.arange(len(letters)) - np.repeat(at, size)]
+    return mixed(np.add.reduceat(letters, at)), np.searchsorted(np.flatnonzero(raw == 10), start)
+
+
+def _parts(texts: pd.Series) -> Iterator[slice]:
+    """Slices of the texts that hold about ``CHARS`` characters each, or one longer text."""
+    part = np.cumsum(texts.str.len().to_numpy(int)) // CHARS
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    return (slice(a, b) for a, b in zip(bounds, bounds[1:]) if b > a)
+
+
 def _lines(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of all lines with LEAST_WORDS or more: text, line number and number of words; and all their words' hashes."""
-    owner, number, size, words = [], [], [], []
-    for i, text in enumerate(texts):
-        for k, line in enumerate(text.lower().split("\n")):
-            own = line.split()
-            if len(own) >= LEAST_WORDS:
-                owner.append(i)
-                number.append(k)
-                size.append(len(own))
-                words += own
-    return np.array(owner, int), np.array(number, int), np.array(size, int), mixed(word_hashes(words))
+    h, line = _words("\n".join(texts).lower())
+    lines = texts.str.count("\n").to_numpy(int) + 1
+    owner = np.repeat(np.arange(len(texts)), lines)
+    number = np.arange(len(owner)) - (np.cumsum(lines) - lines)[owner]
+    size = np.bincount(line, minlength=len(owner))
+    long = size >= LEAST_WORDS
+    return owner[long], number[long], size[long], h[long[line]]
+
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
-def word_counts(documents: DataFrame) -> np.ndarray:
-    """How often the words of each hashed bucket occur: 2**RARITY_BITS counts, for a corpus of any size."""
+
+def word_ranks(documents: DataFrame) -> np.ndarray:
+    """How common the words of each hashed bucket are, as one byte per bucket for a corpus of any size:
+    0 and 1 for so many occurrences in all lines, then a number that grows with their logarithm."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
-        for b in batches:
-            total += np.bincount((_lines(b["_text"])[3] >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
+        for texts in (b["_text"].iloc[part] for b in batches for part in _parts(b["_text"])):
+            found, times = np.unique(_bucket(_lines(texts)[3]), return_counts=True)
+            total[found] += times
         yield pd.DataFrame({"slice": range(SLICES), "counts": [x.tobytes() for x in np.split(total, SLICES)]})
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for b in batches:
             for k, x in zip(b["slice"], b["counts"]):
                 total[k] = total.get(k, 0) + np.frombuffer(x, np.int64)
-        yield pd.DataFrame({"slice": list(total), "counts": [x.tobytes() for x in total.values()]}, columns=["slice", "counts"])
+        # Four steps per doubling: 63 doublings stay below 256.
+        ranks = [np.where(x < 2, x, 1 + 4 * np.log2(np.maximum(x, 1))).astype(np.uint8).tobytes() for x in total.values()]
+        yield pd.DataFrame({"slice": list(total), "ranks": ranks}, columns=["slice", "ranks"])
 
     rows = documents.select(whole("text").alias("_text")).mapInPandas(count, "slice int, counts binary")
-    sums = rows.repartition(SLICES, "slice").mapInPandas(add, "slice int, counts binary").toPandas().sort_values("slice")
-    return np.concatenate([np.frombuffer(x, np.int64) for x in sums["counts"]] or [np.zeros(1 << RARITY_BITS, np.int64)])
+    found = rows.repartition(SLICES, "slice").mapInPandas(rank, "slice int, ranks binary").toPandas().sort_values("slice")
+    return np.concatenate([np.frombuffer(x, np.uint8) for x in found["ranks"]] or [np.zeros(1 << RARITY_BITS, np.uint8)])
 
 
 def _needed(size: np.ndarray, percent: float) -> np.ndarray:
@@ -72,24 +102,28 @@ def _needed(size: np.ndarray, percent: float) -> np.ndarray:
     return np.ceil(size * percent / 100 - 1e-9).astype(np.int64)
 
 
-def _described(documents: DataFrame, counts: np.ndarray, percent: float) -> DataFrame:
-    """A row per line: ``doc_id``, ``_text_key``, ``line``, its word set's identity ``_set``, ``_size``, ``_map`` and rarest words ``_first``."""
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
+def _described(documents: DataFrame, ranks: np.ndarray, percent: float) -> DataFrame:
+    """A row per line: ``doc_id``, ``_text_key``, ``line``, its word set's identity ``_set``,
+    ``_size`` and ``_map``, how many of its words occur nowhere else, ``_alone``, and its rarest other words, ``_first``."""
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in (b.iloc[part] for b in batches for part in _parts(b["_text"])):
             owner, number, size, h = _lines(b["_text"])
             if not len(owner):
                 continue
             line = np.repeat(np.arange(len(owner)), size)
-            order = np.lexsort((h, shared.value[(h >> np.uint64(64 - RARITY_BITS)).astype(np.int64)], line))
+            # The rank in front of the hash puts rare words first.
+            h = (shared.value[_bucket(h)].astype(np.uint64) << np.uint64(56)) | (h >> np.uint64(8))
+            order = np.lexsort((h, line))
             h, line = h[order], line[order]
             new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))
             h, line = h[new], line[new]
             start = np.searchsorted(line, np.arange(len(owner)))
             size = np.diff(np.append(start, len(h)))
             place = np.arange(len(h)) - start[line]
-            first = place <= (size - _needed(size, percent))[line]
+            alone = h < np.uint64(2 << 56)
+            first = (place <= (size - _needed(size, percent))[line]) & ~alone
             ends = np.cumsum(np.bincount(line[first], minlength=len(owner)))[:-1]
             yield pd.DataFrame(
                 {
@@ -98,13 +132,14 @@ def _described(documents: DataFrame, counts: np.ndarray, percent: float) -> Data
                     "line": number,
                     "_set": np.add.reduceat(mixed(h), start).view(np.int64),
                     "_size": size,
-                    "_map": np.bitwise_or.reduceat(np.uint64(1) << (h & np.uint64(63)), start).view(np.int64),
-                    "_first": np.split((h[first] >> np.uint64(32)).astype(np.uint32).view(np.int32), ends),
+                    "_map": np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), start).view(np.int64),
+                    "_alone": np.bincount(line[alone], minlength=len(owner)),
+                    "_first": np.split(h[first].astype(np.uint32).view(np.int32), ends),
                 }
             )
 
     rows = documents.select(id_text("doc_id"), F.xxhash64(whole("text")).alias("_text_key"), whole("text").alias("_text"))
-    schema = "doc_id string, _text_key long, line int, _set long, _size int, _map long, _first array<int>"
+    schema = "doc_id string, _text_key long, line int, _set long, _size int, _map long, _alone int, _first array<int>"
     return rows.mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
@@ -137,13 +172,26 @@ def _candidates(percent: float):
 def _confirmed(percent: float):
     """The lines of a task, in corpus order, that overlap an earlier one enough."""
 
+    def hashed(b: pd.DataFrame) -> pd.DataFrame:
+        """The rows with the sorted distinct hashes of their line's words."""
+        h, line = _words("\n".join(b["_text"]).lower())
+        order = np.lexsort((h, line))
+        h, line = h[order], line[order]
+        new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))
+        h, line = h[new], line[new]
+        return b.drop(columns="_text").assign(_words=np.split(h, np.searchsorted(line, np.arange(1, len(b)))))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for own in runs(batches, TASK):
-            own = own.drop_duplicates("_set")
-            ids, sets = own["_set"].to_numpy(), [np.unique(mixed(word_hashes(t.lower().split()))) for t in own["_text"]]
-            members, near = comparer(sets, percent)
+        found = [np.empty(0, np.int64)]
+        parts = (hashed(b.iloc[part]) for b in batches for part in _parts(b["_text"]))
+        for own in runs(parts, TASK):
+            # A document that occurs in several rows brings its line as often.
+            once = np.sort(np.unique(own["_set"].to_numpy(), return_index=True)[1])
+            ids, sets = own["_set"].to_numpy()[once], own["_words"].to_numpy()[once]
+            members, near = comparer(list(sets), percent)
             left = np.arange(len(members))
             later = np.zeros(len(members), bool)
+            # A removed line still removes later ones.
             for i in range(len(members)):
                 left = left[left > i]
                 if not len(left):
@@ -151,7 +199,8 @@ def _confirmed(percent: float):
                 hit = near(i, left)
                 later[left[hit]] = True
                 left = left[~hit]
-            yield pd.DataFrame({"_set": ids[members[later]]})
+            found.append(ids[members[later]])
+        yield pd.DataFrame({"_set": np.concatenate(found)})
 
     return run
 
@@ -163,10 +212,12 @@ def repeated_lines(documents: DataFrame, percent: float = 80) -> DataFrame:
     Lines of fewer than ``LEAST_WORDS`` words stay: short ones repeat by chance. So do texts
     that are NULL or empty. Rows that repeat both id and text are one document, given once.
     """
-    lines = checkpointed(_described(documents, word_counts(documents), percent))
+    lines = checkpointed(_described(documents, word_ranks(documents), percent))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text_key", "line")
-    sets = lines.groupBy("_set", "_size", "_map", "_first").agg(F.min(order).alias("_at"))
-    words = sets.select("_set", "_size", "_map", F.posexplode("_first").alias("_place", "_word"))
+    sets = lines.groupBy("_set").agg(F.min(order).alias("_at"))
+    described = lines.select("_set", "_size", "_map", "_alone", "_first").distinct()
+    words = described.select("_set", "_size", "_map", "_alone", F.posexplode("_first").alias("_nth", "_word"))
+    words = words.select("_set", "_size", "_map", (F.col("_alone") + F.col("_nth")).alias("_place"), "_word")
     met = words.repartition("_word").sortWithinPartitions("_word", "_set").mapInPandas(_candidates(percent), "a long, b long")
     members = in_blocks(connected_components(met), BLOCK).join(sets.select("_set", "_at"), "_set")
     texts = documents.select(F.col("doc_id").alias("_doc"), F.xxhash64(whole("text")).alias("_key"), whole("text").alias("_whole"))

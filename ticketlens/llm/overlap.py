@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups of up to so many rows are first tested for any match, all at once.
+SMALL = 200
+
 Near = Callable[[int, np.ndarray], np.ndarray]
 Columns = tuple[np.ndarray, ...]
 
@@ -46,16 +49,16 @@ def comparer(sets: list[np.ndarray], percent: float) -> tuple[np.ndarray, Near]:
     members = np.flatnonzero(able)
     keep = shared & able[owner]
     owner, at, size = (np.cumsum(able) - 1)[owner[keep]], at[keep], size[members]
-    bounds, mark = np.searchsorted(owner, np.arange(len(members) + 1)), np.zeros(len(times), bool)
+    bounds = np.searchsorted(owner, np.arange(len(members) + 1))
+    # The members that hold each element, one element after the other.
+    order = np.argsort(at, kind="stable")
+    holders, first = owner[order], np.searchsorted(at[order], np.arange(len(times) + 1))
 
     def near(i: int, rest: np.ndarray) -> np.ndarray:
         own = at[bounds[i] : bounds[i + 1]]
-        mark[own] = True
-        if len(rest) * 4 > len(members):
-            both = np.bincount(owner[mark[at]], minlength=len(members))[rest]
-        else:
-            both = np.array([np.count_nonzero(mark[at[bounds[r] : bounds[r + 1]]]) for r in rest], int)
-        mark[own] = False
+        held = first[own + 1] - first[own]
+        met = holders[np.arange(held.sum()) + np.repeat(first[own] - np.cumsum(held) + held, held)]
+        both = np.bincount(met, minlength=len(members))[rest]
         return 100 * both >= percent * (size[i] + size[rest] - both)
 
     return members, near
@@ -85,6 +88,19 @@ def _by_key(parts: Iterator[Columns], most: int) -> Iterator[tuple[Columns, np.n
         yield held, hot
 
 
+def _any_match(start: np.ndarray, size: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Which groups of neighbouring rows hold a pair that is ``near``. Rows are compared with the next
+    of their group, then with the one after it, and so on, in all groups at once."""
+    group = np.repeat(np.arange(len(size)), size)
+    row = np.arange(len(group)) + (start - np.cumsum(size) + size)[group]
+    end, found = (start + size)[group], np.zeros(len(size), bool)
+    for step in range(1, size.max(initial=1)):
+        left = (row + step < end) & ~found[group]
+        row, group, end = row[left], group[left], end[left]
+        found[group[near(row, row + step)]] = True
+    return found
+
+
 def meetings(parts: Iterator[Columns], most: int, may_match: Callable[..., np.ndarray]) -> Iterator[pd.DataFrame]:
     """Links ``a``, ``b`` that connect all rows under a common key which may match.
 
@@ -101,7 +117,10 @@ def meetings(parts: Iterator[Columns], most: int, may_match: Callable[..., np.nd
         two = start[(size == 2) & ~crowded]
         two = two[may_match(columns, two, two + 1)]
         links = [np.stack([ids[two], ids[two + 1]], axis=1)]
-        for at, n, joined in zip(*(x[(size > 2) | crowded] for x in (start, size, crowded)), strict=True):
+        some = crowded | (size > SMALL)
+        small = (size > 2) & ~some
+        some[small] = _any_match(start[small], size[small], lambda i, j: may_match(columns, i, j))
+        for at, n, joined in zip(*(x[some] for x in (start, size, crowded)), strict=True):
             own = ids[at : at + n]
             root = np.zeros(n, int) if joined else spread(n, lambda i, rest, at=at: may_match(columns, at + i, at + rest))
             links.append(np.stack([own[root], own], axis=1)[root != np.arange(n)])

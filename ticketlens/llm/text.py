@@ -86,11 +86,11 @@ def runs(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFram
         keys = batch[by]
         starts = np.flatnonzero((keys != keys.shift()).any(axis=1).to_numpy())
         if held and (held[-1][by].iloc[-1] != keys.iloc[0]).any():
-            yield pd.concat(held)
+            yield pd.concat(held) if len(held) > 1 else held[0]
             held = []
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             if start:
-                yield pd.concat(held)
+                yield pd.concat(held) if len(held) > 1 else held[0]
                 held = []
             held.append(batch.iloc[start:end])
     if held:
