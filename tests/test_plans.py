@@ -85,3 +85,9 @@ def test_global_counts_merge_partial_rows(raw):
     # A global aggregate moves one partial row per partition into the final task.
     p = plan(quality.contract_violations(raw))
     assert "partial_count" in p and "Exchange SinglePartition" in p
+
+
+def test_top_assets_are_not_gathered_in_one_task(spark, data_root):
+    p = plan(jobs.approx_top_assets(spark, f"{data_root}/sf0.01"))
+    assert "Window" not in p
+    assert "BroadcastNestedLoopJoin" in p

@@ -7,7 +7,7 @@ distinct values a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions import instant_date
@@ -67,11 +67,10 @@ def top_assets(exports: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("item_de_configuracao")
         .agg(F.count("*").alias("approx_rows"))
     )
-    total = F.sum("approx_rows").over(Window.partitionBy())
-    return (
-        per.withColumn("_total", total)
-        .where(F.col("approx_rows") >= F.col("_total") * share)
-        .select("item_de_configuracao", "approx_rows")
+    # One row, so every task compares its own assets with it.
+    total = per.agg(F.sum("approx_rows").alias("_total"))
+    return per.join(F.broadcast(total), F.col("approx_rows") >= F.col("_total") * share).select(
+        "item_de_configuracao", "approx_rows"
     )
 
 
