@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Groups of up to so many rows are first tested for any match, all at once.
 SMALL = 200
+# Most places of common elements that are gathered at once.
+GATHERED = 2_000_000
 
 Near = Callable[[int, np.ndarray], np.ndarray]
 Columns = tuple[np.ndarray, ...]
@@ -49,15 +51,21 @@ def comparer(sets: list[np.ndarray], percent: float) -> tuple[np.ndarray, Near]:
     members = np.flatnonzero(able)
     keep = shared & able[owner]
     owner, at, size = (np.cumsum(able) - 1)[owner[keep]], at[keep], size[members]
-    bounds = np.searchsorted(owner, np.arange(len(members) + 1))
+    bounds, mark = np.searchsorted(owner, np.arange(len(members) + 1)), np.zeros(len(times), bool)
     # The members that hold each element, one element after the other.
-    order = np.argsort(at, kind="stable")
-    holders, first = owner[order], np.searchsorted(at[order], np.arange(len(times) + 1))
+    holders = owner.astype(np.int32)[np.argsort(at, kind="stable")]
+    first = np.append(0, np.cumsum(np.bincount(at, minlength=len(times))))
 
     def near(i: int, rest: np.ndarray) -> np.ndarray:
         own = at[bounds[i] : bounds[i + 1]]
         held = first[own + 1] - first[own]
-        met = holders[np.arange(held.sum()) + np.repeat(first[own] - np.cumsum(held) + held, held)]
+        if held.sum() < GATHERED:
+            met = holders[np.arange(held.sum()) + np.repeat(first[own] - np.cumsum(held) + held, held)]
+        else:
+            # One pass over all elements takes less memory than so many places.
+            mark[own] = True
+            met = owner[mark[at]]
+            mark[own] = False
         both = np.bincount(met, minlength=len(members))[rest]
         return 100 * both >= percent * (size[i] + size[rest] - both)
 
