@@ -5,7 +5,7 @@ An exact set-similarity join over the lines' word sets:
 1. Words are counted over all lines, in hashed buckets, and each line's words are ordered by
    rarity. Two sets that overlap enough must share one of their first, rarest words.
 2. Lines that share such a word are compared by length, by the word's place in both, and by a
-   64-bit map in which every word flips one bit. Each filter only rules out pairs that cannot overlap enough.
+   map in which every word flips one bit. Each filter only rules out pairs that cannot overlap enough.
 3. Lines that may match are gathered in clusters and compared on their full word sets.
 
 A line is removed when an earlier line, by document id and line number, has the same words or
@@ -30,6 +30,9 @@ RARITY_BITS, SLICES = 22, 64
 LEAST_WORDS = 5
 # Characters whose words are hashed at once.
 CHARS = 2_000_000
+# Lines have a map of 64 bits, which says little about long lines; from so many words on they have 256 bits.
+WIDE = 48
+MAPS = ["_map0", "_map1", "_map2", "_map3"]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Most lines under one word that are compared there, and lines in a block of a cluster.
 COMPARED, BLOCK = 4000, 1000
@@ -102,9 +105,16 @@ def _needed(size: np.ndarray, percent: float) -> np.ndarray:
     return np.ceil(size * percent / 100 - 1e-9).astype(np.int64)
 
 
+def _maps(h: np.ndarray, start: np.ndarray, size: np.ndarray) -> dict[str, np.ndarray]:
+    """The map of every line in four parts. A short line has all its words in the first part."""
+    bit = np.uint64(1) << (h & np.uint64(63))
+    part = np.where(np.repeat(size >= WIDE, size), (h >> np.uint64(6)) & np.uint64(3), np.uint64(0))
+    return {m: np.bitwise_xor.reduceat(bit * (part == i), start).view(np.int64) for i, m in enumerate(MAPS)}
+
+
 def _described(documents: DataFrame, ranks: np.ndarray, percent: float) -> DataFrame:
     """A row per line: ``doc_id``, ``_text_key``, ``line``, its word set's identity ``_set``,
-    ``_size`` and ``_map``, how many of its words occur nowhere else, ``_alone``, and its rarest other words, ``_first``."""
+    ``_size`` and ``MAPS``, how many of its words occur nowhere else, ``_alone``, and its rarest other words, ``_first``."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,14 +142,15 @@ def _described(documents: DataFrame, ranks: np.ndarray, percent: float) -> DataF
                     "line": number,
                     "_set": np.add.reduceat(mixed(h), start).view(np.int64),
                     "_size": size,
-                    "_map": np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), start).view(np.int64),
+                    **_maps(h, start, size),
                     "_alone": np.bincount(line[alone], minlength=len(owner)),
                     "_first": np.split(h[first].astype(np.uint32).view(np.int32), ends),
                 }
             )
 
     rows = documents.select(id_text("doc_id"), F.xxhash64(whole("text")).alias("_text_key"), whole("text").alias("_text"))
-    schema = "doc_id string, _text_key long, line int, _set long, _size int, _map long, _alone int, _first array<int>"
+    maps = ", ".join(f"{m} long" for m in MAPS)
+    schema = f"doc_id string, _text_key long, line int, _set long, _size int, {maps}, _alone int, _first array<int>"
     return rows.mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
@@ -151,20 +162,41 @@ def _may_match(percent: float):
     """
 
     def test(columns: tuple[np.ndarray, ...], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        _, _, size, place, maps = columns
-        need = np.ceil((size[i] + size[j]) * percent / (100 + percent) - 1e-9)
-        lengths = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
-        places = np.minimum(size[i] - place[i], size[j] - place[j]) >= need
-        return lengths & places & (size[i] + size[j] - np.bitwise_count(maps[i] ^ maps[j]) >= 2 * need)
+        _, _, size, place, *maps = columns
+        i, j = np.broadcast_arrays(i, j)
+        a, b = size[i], size[j]
+        need = np.ceil((a + b) * percent / (100 + percent) - 1e-9)
+        able = (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (np.minimum(a - place[i], b - place[j]) >= need)
+        left = np.flatnonzero(able)
+        i, j, a, b = i[left], j[left], a[left], b[left]
+        apart = [m[i] ^ m[j] for m in maps]
+        # The parts of a long line's map, laid over each other, are what it would have as a short one.
+        folded = np.bitwise_count(np.bitwise_xor.reduce(apart)).astype(np.int64)
+        full = sum(np.bitwise_count(x).astype(np.int64) for x in apart)
+        able[left] = a + b - np.where((a >= WIDE) == (b >= WIDE), full, folded) >= 2 * need[left]
+        return able
 
     return test
 
 
+def _reach(percent: float):
+    """Where the lines end that a line may match as the shorter one, under words whose lines are sorted by size."""
+
+    def run(columns: tuple[np.ndarray, ...]) -> np.ndarray:
+        word, _, size, place = columns[:4]
+        size = size.astype(np.int64)
+        group = np.cumsum(np.append(False, word[1:] != word[:-1])) << 32
+        end = np.searchsorted(group + size, group + np.floor(size * 100 / percent + 1e-9).astype(np.int64), side="right")
+        return np.where(size - place >= np.ceil(2 * size * percent / (100 + percent) - 1e-9), end, 0)
+
+    return run
+
+
 def _candidates(percent: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ("_word", "_set", "_size", "_place")
-        parts = ((*(b[c].to_numpy() for c in columns), b["_map"].to_numpy().view(np.uint64)) for b in batches)
-        return meetings(parts, COMPARED, _may_match(percent))
+        parts = ((*(b[c].to_numpy() for c in columns), *(b[m].to_numpy().view(np.uint64) for m in MAPS)) for b in batches)
+        return meetings(parts, COMPARED, _may_match(percent), _reach(percent))
 
     return run
 
@@ -215,10 +247,10 @@ def repeated_lines(documents: DataFrame, percent: float = 80) -> DataFrame:
     lines = checkpointed(_described(documents, word_ranks(documents), percent))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text_key", "line")
     sets = lines.groupBy("_set").agg(F.min(order).alias("_at"))
-    described = lines.select("_set", "_size", "_map", "_alone", "_first").distinct()
-    words = described.select("_set", "_size", "_map", "_alone", F.posexplode("_first").alias("_nth", "_word"))
-    words = words.select("_set", "_size", "_map", (F.col("_alone") + F.col("_nth")).alias("_place"), "_word")
-    met = words.repartition("_word").sortWithinPartitions("_word", "_set").mapInPandas(_candidates(percent), "a long, b long")
+    described = lines.select("_set", "_size", *MAPS, "_alone", "_first").distinct()
+    words = described.select("_set", "_size", *MAPS, "_alone", F.posexplode("_first").alias("_nth", "_word"))
+    words = words.select("_set", "_size", *MAPS, (F.col("_alone") + F.col("_nth")).alias("_place"), "_word")
+    met = words.repartition("_word").sortWithinPartitions("_word", "_size").mapInPandas(_candidates(percent), "a long, b long")
     members = in_blocks(connected_components(met), BLOCK).join(sets.select("_set", "_at"), "_set")
     texts = documents.select(F.col("doc_id").alias("_doc"), F.xxhash64(whole("text")).alias("_key"), whole("text").alias("_whole"))
     here = (F.col("_key") == F.col("_at._text_key")) & F.col("_doc").eqNullSafe(F.col("_at.doc_id"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups of up to so many rows are first tested for any match, all at once.
+# Groups of up to so many rows are compared together with others.
 SMALL = 200
 # Most places of common elements that are gathered at once.
 GATHERED = 2_000_000
@@ -96,39 +96,63 @@ def _by_key(parts: Iterator[Columns], most: int) -> Iterator[tuple[Columns, np.n
         yield held, hot
 
 
-def _any_match(start: np.ndarray, size: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Which groups of neighbouring rows hold a pair that is ``near``. Rows are compared with the next
-    of their group, then with the one after it, and so on, in all groups at once."""
-    group = np.repeat(np.arange(len(size)), size)
-    row = np.arange(len(group)) + (start - np.cumsum(size) + size)[group]
-    end, found = (start + size)[group], np.zeros(len(size), bool)
-    for step in range(1, size.max(initial=1)):
-        left = (row + step < end) & ~found[group]
-        row, group, end = row[left], group[left], end[left]
-        found[group[near(row, row + step)]] = True
-    return found
-
-
-def meetings(parts: Iterator[Columns], most: int, may_match: Callable[..., np.ndarray]) -> Iterator[pd.DataFrame]:
+def gathered(parts: Iterator[Columns], rows: int = 100_000) -> Iterator[Columns]:
+    """The same columns in fewer parts, of ``rows`` rows or more each."""
+    held: list[Columns] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(x[0]) for x in held) >= rows:
+            yield tuple(np.concatenate(x) for x in zip(*held))
+            held = []
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def _links(end: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows which are ``near``, where each row is compared with those behind it up to
+    its ``end``. All rows are compared with the next one at once, then with the one after it, and so on;
+    rows that are connected by then are not compared again."""
+    root, row, step = np.arange(len(end)), np.arange(len(end)), 1
+    low, high = [row[:0]], [row[:0]]
+    while len(row := row[row + step < end[row]]):
+        i = row[root[row] != root[row + step]]
+        i = i[near(i, i + step)]
+        if len(i):
+            a, b = root[i], root[i + step]
+            low.append(np.minimum(a, b))
+            high.append(np.maximum(a, b))
+            root[high[-1]] = low[-1]
+            while (root[root] != root).any():
+                root = root[root]
+        step += 1
+    return np.concatenate(low), np.concatenate(high)
+
+
+def meetings(
+    parts: Iterator[Columns],
+    most: int,
+    may_match: Callable[..., np.ndarray],
+    reach: Callable[[Columns], np.ndarray] | None = None,
+) -> Iterator[pd.DataFrame]:
     """Links ``a``, ``b`` that connect all rows under a common key which may match.
 
     ``parts`` are columns sorted by the first, the key; the second is the row's id. For
-    ``may_match(columns, i, j)`` i and j are places, one or many.
+    ``may_match(columns, i, j)`` i and j are places, one or many. ``reach(columns)`` can say, for
+    each row, before which place all rows behind it lie that it may match.
     """
-    done: set[bytes] = set()
-    for columns, hot in _by_key(parts, most):
+    for columns, hot in _by_key(gathered(parts), most):
         key, ids = columns[:2]
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         size = np.diff(np.append(start, len(key)))
         crowded = (size > most) | (key[start] == hot if hot is not None else False)
-        # Keys of two rows, by far the most, are compared all at once.
-        two = start[(size == 2) & ~crowded]
-        two = two[may_match(columns, two, two + 1)]
-        links = [np.stack([ids[two], ids[two + 1]], axis=1)]
-        some = crowded | (size > SMALL)
-        small = (size > 2) & ~some
-        some[small] = _any_match(start[small], size[small], lambda i, j: may_match(columns, i, j))
-        for at, n, joined in zip(*(x[some] for x in (start, size, crowded)), strict=True):
+        large = crowded | (size > SMALL)
+        # Small groups, by far the most, are compared all at once.
+        end = np.repeat(np.where(large, 0, start + size), size)
+        if reach:
+            end = np.minimum(end, reach(columns))
+        low, high = _links(end, lambda i, j: may_match(columns, i, j))
+        links = [np.stack([ids[low], ids[high]], axis=1)]
+        for at, n, joined in zip(*(x[large] for x in (start, size, crowded)), strict=True):
             own = ids[at : at + n]
             root = np.zeros(n, int) if joined else spread(n, lambda i, rest, at=at: may_match(columns, at + i, at + rest))
             links.append(np.stack([own[root], own], axis=1)[root != np.arange(n)])
