@@ -21,12 +21,15 @@ def eligible(policy: Policy = DEFAULT_POLICY) -> Column:
     """Counts towards the KPI: status is not excluded, there is no parent and the
     priority is in scope. Labels match exactly; any NULL input fails closed, and an
     empty-string parent is a parent."""
-    pred = (
-        (F.col("status") != F.lit(policy.excluded_status))
+    # Plain tests joined by "and", none of them NULL, are passed on to the file scan when filtered by.
+    status, priority = F.col("status"), F.col("prioridade")
+    return (
+        status.isNotNull()
+        & (status != F.lit(policy.excluded_status))
         & F.col("incidente_pai").isNull()
-        & F.col("prioridade").isin(*policy.kpi_priorities)
+        & priority.isNotNull()
+        & priority.isin(*policy.kpi_priorities)
     )
-    return F.coalesce(pred, F.lit(False))
 
 
 def kpi_limit(policy: Policy = DEFAULT_POLICY, prio: Column | None = None) -> Column:

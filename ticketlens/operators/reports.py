@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions import kpi_limit, normalized_title, seconds_between, wallclock
 from ticketlens.operators.filters import eligible_only, known_assets_only, min_support, priority_focus
 from ticketlens.policy import DEFAULT_POLICY, Policy
+from ticketlens.session import state_root
 
 
 def _keys_asc(*cols: str) -> list[Column]:
@@ -29,6 +30,30 @@ def hours(mean_seconds: Column) -> Column:
     return F.round(mean_seconds / 3600, 2)
 
 
+def _from_both_ends(counted: DataFrame, keys: tuple[str, ...], value: str) -> DataFrame:
+    """Adds how many rows of the group lie up to each value and from it on, given one row per group
+    and value with its count ``_n``. A group passes through a task in order and is never held in one buffer."""
+    group = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.withColumns(
+        {
+            "_up_to": F.sum("_n").over(group.orderBy(F.col(value).asc())),
+            "_from": F.sum("_n").over(group.orderBy(F.col(value).desc())),
+        }
+    )
+
+
+def _median(value: str) -> Column:
+    """Exact median of a group, as an aggregate over the rows of ``_from_both_ends``."""
+    after = F.col("_from") - F.col("_n")
+    low = F.min(F.when(F.col("_up_to") >= after, F.col(value)))
+    high = F.min(F.when(F.col("_up_to") > after, F.col(value)))
+    return low * 0.5 + high * 0.5
+
+
+def _mean(value: str) -> Column:
+    return F.try_divide(F.sum(F.col(value).cast("double") * F.col("_n")), F.sum("_n"))
+
+
 def seasonality(enriched: DataFrame, by: tuple[str, str] = ("dia_semana", "hora_dia")) -> DataFrame:
     """Eligible volume and mean resolution hours per weekday and hour, busiest first."""
     return (
@@ -104,14 +129,24 @@ def monthly_kpi(enriched: DataFrame) -> DataFrame:
 
 def group_mttr(enriched: DataFrame) -> DataFrame:
     """Per team and priority: eligible volume, breaches, mean and exact median duration."""
-    return (
+    keys = ("grupo_designado", "prioridade")
+    counted = (
         eligible_only(enriched)
-        .groupBy("grupo_designado", "prioridade")
+        .groupBy(*keys, "duracao")
         .agg(
             F.count("numero").alias("incidents"),
             F.count_if(F.col("ola_violado")).alias("breaches"),
-            F.avg("duracao").alias("mean_duration_s"),
-            F.percentile(F.col("duracao"), F.lit(0.5)).alias("median_duration_s"),
+            F.count("duracao").alias("_n"),
+        )
+    )
+    return (
+        _from_both_ends(counted, keys, "duracao")
+        .groupBy(*keys)
+        .agg(
+            F.sum("incidents").alias("incidents"),
+            F.sum("breaches").alias("breaches"),
+            _mean("duracao").alias("mean_duration_s"),
+            _median("duracao").alias("median_duration_s"),
         )
     )
 
@@ -161,16 +196,34 @@ def yoy_monthly_volume(enriched: DataFrame) -> DataFrame:
 
 
 def pareto_products(enriched: DataFrame) -> DataFrame:
-    """Products by eligible volume with their cumulative share of the total."""
+    """Products by eligible volume with their cumulative share of the total.
+
+    The products are sorted in ranges, one per task, and each range starts from the sums of
+    those before it. The ranges are checkpointed, as they could be drawn differently a second time.
+    """
+    state_root(enriched.sparkSession)
     per = eligible_only(enriched).groupBy("produto").agg(F.count("numero").alias("incidents"))
-    order = Window.orderBy(F.col("incidents").desc(), F.col("produto").asc_nulls_first())
-    running = F.sum("incidents").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("incidents").over(Window.partitionBy())
-    return per.select(
+    order = [F.col("incidents").desc(), F.col("produto").asc_nulls_first()]
+    ranged = per.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    ranges = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("_rows"), F.sum("incidents").alias("_sum"))
+        .select(
+            "_range",
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+            F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
+            F.sum("_sum").over(Window.partitionBy()).alias("_total"),
+        )
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    running = F.sum("incidents").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranged.join(F.broadcast(ranges), "_range").select(
         "produto",
         "incidents",
-        F.row_number().over(order).alias("rank"),
-        F.try_divide(running.cast("double"), total).alias("cumulative_share"),
+        (F.row_number().over(within) + F.col("_rows_before")).cast("int").alias("rank"),
+        F.try_divide((running + F.col("_sum_before")).cast("double"), F.col("_total")).alias("cumulative_share"),
     )
 
 
@@ -226,14 +279,19 @@ def seasonality_pivot(enriched: DataFrame) -> DataFrame:
 def close_lag(raw: DataFrame) -> DataFrame:
     """Seconds from resolution to closure per status: count, mean, exact median, max."""
     lag = seconds_between(wallclock("resolvido").ts, wallclock("encerrado").ts)
-    return (
+    counted = (
         raw.select("status", lag.alias("lag"))
         .where(F.col("lag").isNotNull())
+        .groupBy("status", "lag")
+        .agg(F.count("*").alias("_n"))
+    )
+    return (
+        _from_both_ends(counted, ("status",), "lag")
         .groupBy("status")
         .agg(
-            F.count("*").alias("tickets"),
-            F.avg("lag").alias("mean_lag_s"),
-            F.percentile(F.col("lag"), F.lit(0.5)).alias("median_lag_s"),
+            F.sum("_n").alias("tickets"),
+            _mean("lag").alias("mean_lag_s"),
+            _median("lag").alias("median_lag_s"),
             F.max("lag").alias("max_lag_s"),
         )
     )
