@@ -87,13 +87,15 @@ def test_exact_copies(docs):
     assert kept.columns == docs.columns and kept.count() == len(best)
 
 
-def test_repeated_lines_match_all_pairs(spark):
+@pytest.mark.parametrize(("least", "most", "vocabulary"), [(3, 14, 60), (40, 60, 400)])
+def test_repeated_lines_match_all_pairs(spark, least, most, vocabulary):
     rng = random.Random(5)
-    words = [f"w{i}" for i in range(60)]
-    lines = [rng.sample(words, rng.randrange(3, 14)) for _ in range(25)]
+    words = [f"w{i}" for i in range(vocabulary)]
+    lines = [rng.sample(words, rng.randrange(least, most)) for _ in range(25)]
     for _ in range(60):
         line = list(rng.choice(lines))
-        line[rng.randrange(len(line))] = rng.choice(words)
+        for _ in range(rng.randrange(1, 2 + len(line) // 10)):
+            line[rng.randrange(len(line))] = rng.choice(words)
         lines.append(line)
     texts = {i: "\n".join(" ".join(x) for x in lines[i * 5 : i * 5 + 5]) for i in range(17)} | {50: None, 51: ""}
     seen, want = [], {}
