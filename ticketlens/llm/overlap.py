@@ -111,21 +111,20 @@ def gathered(parts: Iterator[Columns], rows: int = 100_000) -> Iterator[Columns]
 def _links(end: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all rows which are ``near``, where each row is compared with those behind it up to
     its ``end``. All rows are compared with the next one at once, then with the one after it, and so on;
-    rows that are connected by then are not compared again."""
+    rows that are connected by then are not compared again. Each row is linked once, with the first of its group."""
     root, row, step = np.arange(len(end)), np.arange(len(end)), 1
-    low, high = [row[:0]], [row[:0]]
     while len(row := row[row + step < end[row]]):
         i = row[root[row] != root[row + step]]
         i = i[near(i, i + step)]
-        if len(i):
+        while len(i):
             a, b = root[i], root[i + step]
-            low.append(np.minimum(a, b))
-            high.append(np.maximum(a, b))
-            root[high[-1]] = low[-1]
+            root[np.maximum(a, b)] = np.minimum(a, b)
             while (root[root] != root).any():
                 root = root[root]
+            i = i[root[i] != root[i + step]]
         step += 1
-    return np.concatenate(low), np.concatenate(high)
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return root[linked], linked
 
 
 def meetings(
