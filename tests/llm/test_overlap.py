@@ -38,3 +38,18 @@ def test_links_connect_what_all_pairs_connect(part):
         if key[i] == key[j] and abs(value[i] - value[j]) <= 40
     ]
     assert groups(ids.tolist(), found) == groups(ids.tolist(), every)
+
+
+def test_all_rows_of_neighbouring_crowded_keys_are_joined():
+    most = 10
+    # The first key fills a part and leaves a few rows for the next one, which ends in another crowded key.
+    key = np.repeat([1, 2], [100_003, most + 5])
+    ids = np.arange(len(key))
+
+    def never(columns, i, j):
+        return np.zeros(np.broadcast(i, j).shape, bool)
+
+    parts = ((key[part], ids[part]) for part in (slice(0, 100_000), slice(100_000, None)))
+    found = [x for frame in meetings(parts, most, never) for x in frame.to_numpy().tolist()]
+    root = groups(ids.tolist(), found)
+    assert [root[i] for i in ids.tolist()] == np.repeat([0, 100_003], [100_003, most + 5]).tolist()

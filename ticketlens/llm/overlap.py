@@ -75,8 +75,8 @@ def comparer(sets: list[np.ndarray], percent: float) -> tuple[np.ndarray, Near]:
 def _by_key(parts: Iterator[Columns], most: int) -> Iterator[tuple[Columns, np.ndarray | None]]:
     """Sorted columns, the first being the key, cut between keys.
 
-    A key with over ``most`` rows is passed on in parts and then given as the last value. Each
-    part starts with the last row of the part before, so that joining each part joins all.
+    A key with over ``most`` rows is passed on in parts, and given as the last value with those after
+    the first. Each part starts with the last row of the part before, so that joining each part joins all.
     """
     held, hot = None, None
     for now in parts:
@@ -86,8 +86,9 @@ def _by_key(parts: Iterator[Columns], most: int) -> Iterator[tuple[Columns, np.n
             continue
         last = int(np.searchsorted(now[0], now[0][-1]))
         if len(now[0]) - last > most:
-            hot = now[0][-1]
+            # These columns can start with the rest of the crowded key before.
             yield now, hot
+            hot = now[0][-1]
             last = len(now[0]) - 1
         elif last:
             yield tuple(x[:last] for x in now), hot
