@@ -87,7 +87,7 @@ def test_exact_copies(docs):
     assert kept.columns == docs.columns and kept.count() == len(best)
 
 
-@pytest.mark.parametrize(("least", "most", "vocabulary"), [(3, 14, 60), (40, 60, 400)])
+@pytest.mark.parametrize(("least", "most", "vocabulary"), [(1, 7, 12), (3, 14, 60), (40, 60, 400)])
 def test_repeated_lines_match_all_pairs(spark, least, most, vocabulary):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(vocabulary)]
@@ -102,7 +102,7 @@ def test_repeated_lines_match_all_pairs(spark, least, most, vocabulary):
     for i, text in sorted(texts.items()):
         want[i] = []
         for k, line in enumerate((text or "").split("\n")):
-            if len(line.split()) >= line_dedup.LEAST_WORDS:
+            if line.split():
                 now = set(line.split())
                 if any(100 * len(now & s) >= 80 * len(now | s) for s in seen):
                     want[i].append(k)

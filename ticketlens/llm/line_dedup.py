@@ -27,7 +27,6 @@ from ticketlens.llm.text import checkpointed, id_text, mixed, runs, whole
 from ticketlens.operators.components import connected_components
 
 RARITY_BITS, SLICES = 22, 64
-LEAST_WORDS = 5
 # Characters whose words are hashed at once.
 CHARS = 2_000_000
 # Lines have a map of 64 bits, which says little about long lines; from so many words on they have 256 bits.
@@ -61,14 +60,14 @@ def _parts(texts: pd.Series) -> Iterator[slice]:
 
 
 def _lines(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all lines with LEAST_WORDS or more: text, line number and number of words; and all their words' hashes."""
+    """Of all lines with a word: text, line number and number of words; and all their words' hashes."""
     h, line = _words("\n".join(texts).lower())
     lines = texts.str.count("\n").to_numpy(int) + 1
     owner = np.repeat(np.arange(len(texts)), lines)
     number = np.arange(len(owner)) - (np.cumsum(lines) - lines)[owner]
     size = np.bincount(line, minlength=len(owner))
-    long = size >= LEAST_WORDS
-    return owner[long], number[long], size[long], h[long[line]]
+    some = size > 0
+    return owner[some], number[some], size[some], h
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -114,7 +113,8 @@ def _maps(h: np.ndarray, start: np.ndarray, size: np.ndarray) -> dict[str, np.nd
 
 def _described(documents: DataFrame, ranks: np.ndarray, percent: float) -> DataFrame:
     """A row per line: ``doc_id``, ``_text_key``, ``line``, its word set's identity ``_set``,
-    ``_size`` and ``MAPS``, how many of its words occur nowhere else, ``_alone``, and its rarest other words, ``_first``."""
+    ``_size`` and ``MAPS``, how many of its words occur nowhere else, ``_alone``, and its rarest other words, ``_first``,
+    under which it meets lines with other words."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +133,9 @@ def _described(documents: DataFrame, ranks: np.ndarray, percent: float) -> DataF
             size = np.diff(np.append(start, len(h)))
             place = np.arange(len(h)) - start[line]
             alone = h < np.uint64(2 << 56)
-            first = (place <= (size - _needed(size, percent))[line]) & ~alone
+            # Sets too small to overlap a larger one enough repeat only as equal sets, which are one row by then.
+            joined = 100 * size >= percent * (size + 1)
+            first = (place <= (size - _needed(size, percent))[line]) & ~alone & joined[line]
             ends = np.cumsum(np.bincount(line[first], minlength=len(owner)))[:-1]
             yield pd.DataFrame(
                 {
@@ -241,8 +243,8 @@ def repeated_lines(documents: DataFrame, percent: float = 80) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``_text_key`` and ``removed_lines``, the numbers (from 0) of
     the lines to remove, in order.
 
-    Lines of fewer than ``LEAST_WORDS`` words stay: short ones repeat by chance. So do texts
-    that are NULL or empty. Rows that repeat both id and text are one document, given once.
+    Lines without a word stay, and so do texts that are NULL or empty. Rows that repeat both id
+    and text are one document, given once.
     """
     lines = checkpointed(_described(documents, word_ranks(documents), percent))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text_key", "line")
