@@ -73,6 +73,18 @@ def test_near_copies_match_all_pairs(docs, size):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == sorted({find(i) for i in sets})
 
 
+def test_one_near_copy_stays_where_ids_repeat_or_are_missing(spark):
+    words = [[f"{group}{i}" for i in range(60)] for group in "abc"]
+    near = [" ".join(w) for w in words], [" ".join([*w, "more"]) for w in words]
+    ids = [(1, 1), (None, None), (None, 2)]
+    rows = [(i, text) for pair, texts in zip(ids, zip(*near)) for i, text in zip(pair, texts)]
+    few = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_dedup.drop_near_copies(few).collect()
+    assert sorted(r.text[0] for r in left) == ["a", "b", "c"]
+    assert [r.doc_id for r in left if r.text[0] == "c"] == [2]
+    assert sum(r.kept for r in near_dedup.group_near_copies(few).collect()) == 3
+
+
 def test_exact_copies(docs):
     rows = made_up()
     body = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for _, t, *_ in rows]

@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.overlap import TASK, comparer, dealt, in_blocks, meetings, spread
@@ -144,20 +144,26 @@ def group_near_copies(documents: DataFrame, size: int = 5, percent: float = 80)
 
     Documents are linked when their sets of ``size``-word shingles share ``percent`` or more of
     their union. ``component_id`` is the smallest id reachable over links, and the document with
-    that id is kept. Texts without words (and NULL) are linked with nothing. A NULL id is named
-    only by the other ids of its group.
+    that id is kept; if several texts have it, or no id is known, one of them is. Texts without words
+    (and NULL) are linked with nothing. A NULL id is named only by the other ids of its group.
     """
     rows, groups = _groups(documents, size, percent)
-    return _named(rows, groups).select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    )
+    return _named(rows, groups).select("doc_id", "n_shingles", "component_id", _stays().alias("kept"))
+
+
+def _stays() -> Column:
+    """Whether a row of ``_named`` is the document its group keeps. Rows that repeat both id and text are one document."""
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("_text_key") == F.col("_keep_key"))
+    return F.col("_set").isNull() | first
 
 
 def _named(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    ids = rows.where(F.col("_set").isNotNull()).groupBy("_set").agg(F.min("doc_id").alias("_least"))
+    """The rows with ``component_id`` and ``_keep_key``, the id and text of the document that their group keeps."""
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text_key")
+    ids = rows.where(F.col("_set").isNotNull()).groupBy("_set").agg(F.min(order).alias("_least"))
     ids = ids.join(groups, "_set", "left").withColumn("_group", F.coalesce("_group", "_set"))
-    names = ids.groupBy("_group").agg(F.min("_least").alias("_name"))
-    named = ids.join(names, "_group").select("_set", "_name")
+    names = ids.groupBy("_group").agg(F.min("_least").alias("_keep"))
+    named = ids.join(names, "_group").select("_set", F.col("_keep.doc_id").alias("_name"), F.col("_keep._text_key").alias("_keep_key"))
     return rows.join(named, "_set", "left").withColumn(
         "component_id", F.when(F.col("_set").isNull(), F.col("doc_id")).otherwise(F.col("_name"))
     )
@@ -167,7 +173,7 @@ def drop_near_copies(documents: DataFrame, size: int = 5, percent: float = 80) -
     """One document of each group, and every document without a group, with all columns."""
     names = documents.columns
     rows, groups = _groups(documents, size, percent)
-    kept = _named(rows, groups).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = _named(rows, groups).where(_stays())
     kept = kept.groupBy(F.col("doc_id").alias("_doc"), F.col("_text_key").alias("_key")).agg(F.count("*").alias("_repeats"))
     keyed = documents.select(*names, F.xxhash64(whole("text")).alias("_text_key"))
     found = keyed.join(kept, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
