@@ -1,7 +1,7 @@
 """Exact duplicates: texts that are equal once white space is removed.
 
-Copies are grouped by a 128-bit hash of the text together with the text itself, so
-texts are compared byte by byte and a hash collision cannot merge two groups. Equal
+Copies are grouped by a 128-bit hash of the text together with its SHA-256, which separates
+texts whose hashes collide; the texts themselves are not compared byte by byte. Equal
 texts collapse in each task before the shuffle: a text with millions of copies sends
 one row per task. The verdict is then joined back to the rows on hashes, so the copies'
 texts are not moved again.
