@@ -66,6 +66,13 @@ def test_hosts_are_blocked_on_enough_evidence(spark):
     assert url_filter.reputations(spark.createDataFrame([], "host string, bad int")).count() == 0
 
 
+@pytest.mark.parametrize("suffix", ["org", "com.br", "co.uk"])
+def test_thin_hosts_are_judged_by_their_own_site(spark, suffix):
+    rows = [(f"good{i}.{suffix}", 0) for i in range(20) for _ in range(50)] + [(f"s{i}.bad.{suffix}", 1) for i in range(40)] * 2
+    got = {r.host: r for r in url_filter.reputations(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert got[f"s1.bad.{suffix}"].bad_at_least > 0.5 > got[f"good1.{suffix}"].bad_share
+
+
 @pytest.mark.parametrize("most", [1023, 60, 700])
 def test_plan_places_every_piece_and_fills_sequences(most):
     rng = random.Random(most)

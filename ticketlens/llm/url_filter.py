@@ -3,7 +3,7 @@
 A host's reputation is the share of its pages with a bad outcome, estimated by
 empirical Bayes. The suffix (``org``) shrinks towards all pages, the registered domain
 (``example.org``) towards its suffix, and the host towards its domain, each through a
-beta-binomial prior. How strongly a level shrinks is itself estimated, from how much the
+beta-binomial prior. Suffixes can have two parts (``co.uk``). How strongly a level shrinks is itself estimated, from how much the
 groups of that level differ beyond chance. A host is blocked only when the lower
 posterior bound of its bad share is over the limit, so a host with few pages is not
 blocked on thin evidence.
@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from ticketlens.llm.text import LOWER, UPPER, whole
 
 
+# Under a country's two letters, names are registered below these labels, as in example.co.uk or example.com.br.
+# Suffixes that only one country has, such as me.uk, are not listed: their second part counts as the domain's name.
+SECOND_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
+
+
 @dataclass(frozen=True)
 class Rule:
     """``verdict`` ('block' or 'allow') for ``host`` and its subdomains, where the path starts with ``path``."""
@@ -85,7 +90,12 @@ def reputations(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """Posterior ``bad_share`` of each ``host`` and its lower bound ``bad_at_least``, from rows of
     ``host`` and ``bad`` (0 or 1; NULL: no outcome). Empty hosts are judged by all pages together."""
     hosts = outcomes.where(F.col("bad").isNotNull()).groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-    hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    two_part = F.col("host").rlike(rf"(^|\.)({'|'.join(SECOND_LABELS)})\.[a-z]{{2}}(:\d*)?$")
+
+    def last(labels: int) -> Column:
+        return F.when(two_part, F.substring_index("host", ".", -labels - 1)).otherwise(F.substring_index("host", ".", -labels))
+
+    hosts = hosts.withColumns({"domain": last(2), "suffix": last(1)})
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = suffixes.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("s"))
