@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, toxicity, url_filter
+from ticketlens.llm import alignment, exact_dedup, licence_scan, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, toxicity, url_filter
 from ticketlens.sources import source_path
 
 URL_RULES = (
@@ -17,6 +17,7 @@ URL_RULES = (
     url_filter.Rule("allow", "org", "/fr/"),
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,12 @@ def tokenizer_ranks(folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The second vocabulary of the alignment, from the same folder."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as file:
+        return file.read()
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, by a model trained on the labelled ones."""
     return toxicity.classify(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
@@ -75,3 +82,13 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document, by trees trained on the labelled ones."""
     return quality_model.classify(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover the same bytes of each document."""
+    return alignment.align(table(spark, source_dir, "documents"), tokenizer_ranks(), piece_model())
+
+
+def licence_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence statements in every document."""
+    return licence_scan.scan(table(spark, source_dir, "documents"))

@@ -18,10 +18,9 @@ stored table, so a very common length is spread over all tasks.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,9 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.text import checkpointed, id_text, whole
+from ticketlens.llm.tokens import parsed_ranks, plain_encoder
 
-# How the vocabulary's texts are split before byte pairs are merged.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 DOCUMENT_END = 2
 
@@ -40,19 +38,18 @@ Run = tuple[int, int, int, int, int]
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: str):
-    import tiktoken
-
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+def _encoder(ranks: str) -> tuple[Callable[[str], list[int]], int]:
+    known = parsed_ranks(ranks)
+    return plain_encoder(known), len(known)
 
 
 def token_ids(text: str, ranks: str) -> np.ndarray:
     """The text's ids, with the end-of-text string as its special id, and the closing id."""
-    encoding = _encoding(ranks)
-    special = {END_OF_TEXT} if END_OF_TEXT in text else set()
-    return np.array([*encoding.encode(text, allowed_special=special, disallowed_special=()), DOCUMENT_END], "<u4")
+    encode, end = _encoder(ranks)
+    first, *others = map(encode, text.split(END_OF_TEXT))
+    for ids in others:
+        first += [end, *ids]
+    return np.array([*first, DOCUMENT_END], "<u4")
 
 
 def cut(ids: np.ndarray, sequence: int) -> list[tuple[int, int]]:
