@@ -36,7 +36,7 @@ PART, SPAN = 1 << 16, 1 << 14
 # Fragments joined at once.
 FAN = 32
 # Links that a block of documents holds, about.
-BLOCK = 8_000_000
+BLOCK = 2_000_000
 # A single space between two other characters: no token of either kind crosses its front.
 _SAFE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 # The second vocabulary's ids are below this, so that a pair of ids fits 32 bits.
@@ -191,10 +191,11 @@ def _encoded(documents: DataFrame, ranks: str, model: bytes, part: int) -> DataF
 def _asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every pair of ids in a block, with its links in all copies of the texts."""
     for own in runs(batches, ["_block"]):
-        copies = np.repeat(own["_copies"].to_numpy(), own["links"].map(len) // 4)
-        pair, at = np.unique(np.frombuffer(b"".join(own["links"]), np.int32), return_inverse=True)
-        times = np.bincount(at, copies, len(pair)).astype(np.int64)
-        yield pd.DataFrame({"_block": own["_block"].iloc[0], "pair": pair, "n": times})
+        found = []
+        for copies, same in own.groupby("_copies")["links"]:
+            pair, times = np.unique(np.frombuffer(b"".join(same), np.int32), return_counts=True)
+            found.append(pd.DataFrame({"pair": pair, "n": times * copies}))
+        yield pd.concat(found).groupby("pair", as_index=False)["n"].sum().assign(_block=own["_block"].iloc[0])
 
 
 def _answered(own: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
