@@ -1,10 +1,16 @@
 """Document operators on small made-up rows, against brute-force versions."""
 
+import pickle
 import random
 import re
+import subprocess
+import sys
+from dataclasses import astuple
 from itertools import pairwise
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticketlens.llm import exact_dedup, line_dedup, mixing, near_dedup, quality_model, quality_rules, toxicity
 
@@ -73,6 +79,40 @@ def test_near_copies_match_all_pairs(docs, size):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == sorted({find(i) for i in sets})
 
 
+def test_near_copies_of_a_large_group_are_linked_few_times(spark):
+    """Links between candidates grow with the group, not with the keys its members share."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(600):
+        t = list(base)
+        for _ in range(3):
+            t[rng.randrange(len(t))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(t))
+    few = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = near_dedup._described(few, 2).select("_set", "_signature").cache()
+    labelled = sets.withColumn("_label", F.lit(1).cast("long"))
+    assert near_dedup._linked(near_dedup._meeting(sets, *range(1, near_dedup.CHUNKS)), labelled).count() == 0
+    first = near_dedup._linked(near_dedup._meeting(sets, 0), sets.withColumn("_label", F.col("_set")))
+    assert first.count() <= near_dedup.SLOTS * len(texts)
+    assert near_dedup._clusters(sets).select("component").distinct().count() == 1
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_text_key", "_key", "_doc", "_repeats", "_row", "_set"]
+    rows = spark.createDataFrame([(i, "a b c d", *names) for i in range(3)], ["doc_id", "text", *names])
+    left = near_dedup.drop_near_copies(rows)
+    assert left.columns == rows.columns and [tuple(r) for r in left.collect()] == [(0, "a b c d", *names)]
+
+
+def test_trees_reach_workers_as_plain_arrays(spark):
+    """What is broadcast must load where this package is not installed."""
+    code = "import pickle, sys; sys.modules['ticketlens'] = None; print(len(pickle.load(sys.stdin.buffer)))"
+    model = quality_model.grow(np.arange(44.0).reshape(2, 22), np.array([0.0, 1.0]))
+    done = subprocess.run([sys.executable, "-c", code], input=pickle.dumps(astuple(model)), capture_output=True, check=True)
+    assert done.stdout.strip() == b"5"
+
+
 def test_one_near_copy_stays_where_ids_repeat_or_are_missing(spark):
     words = [[f"{group}{i}" for i in range(60)] for group in "abc"]
     near = [" ".join(w) for w in words], [" ".join([*w, "more"]) for w in words]

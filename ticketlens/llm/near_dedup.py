@@ -7,7 +7,8 @@ most one difference. So every chunk is indexed once for each slot that may be wr
 that slot left out, and such a pair is sure to meet under a common key. At an overlap of 0.8,
 where most slots agree, one pair in 10,000 meets nowhere; closer pairs are missed far less.
 
-1. Sets that meet and whose signatures are near enough are joined into clusters.
+1. Sets that meet and whose signatures are near enough are joined into clusters, first under the
+   keys of one chunk, then between these clusters.
 2. Inside each cluster the full sets are compared, and the links found are exact.
 3. Linked sets form groups (connected components).
 
@@ -78,26 +79,49 @@ def _described(documents: DataFrame, size: int) -> DataFrame:
     return found.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
-def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each chunk once for every slot left out: the chunk, the slot and the 7 other values in 63 bits."""
-    shifts = np.arange(0, 8 * (SLOTS - 1), 8)
-    for b in batches:
-        slots = np.frombuffer(b"".join(b["_signature"]), np.uint8).reshape(-1, CHUNKS, SLOTS).astype(np.int64)
-        keys = [
-            (np.delete(slots, out, axis=2) << shifts).sum(axis=2) | ((np.arange(CHUNKS) * SLOTS + out) << 56)
-            for out in range(SLOTS)
-        ]
-        keys = np.concatenate(keys, axis=1)
-        yield pd.DataFrame({"_key": keys.ravel(), "_set": np.repeat(b["_set"].to_numpy(), keys.shape[1])})
+def _meeting(sets: DataFrame, *chunks: int) -> DataFrame:
+    """Keys that two or more sets share, from the given chunks. Each chunk gives one key for every slot
+    left out: the chunk, the slot and the 7 other values in 63 bits."""
+    shifts, chosen = np.arange(0, 8 * (SLOTS - 1), 8), np.array(chunks)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            slots = np.frombuffer(b"".join(b["_signature"]), np.uint8).reshape(-1, CHUNKS, SLOTS)[:, chosen].astype(np.int64)
+            keys = [(np.delete(slots, out, axis=2) << shifts).sum(axis=2) | ((chosen * SLOTS + out) << 56) for out in range(SLOTS)]
+            keys = np.concatenate(keys, axis=1)
+            yield pd.DataFrame({"_key": keys.ravel(), "_set": np.repeat(b["_set"].to_numpy(), keys.shape[1])})
+
+    keys = sets.select("_set", "_signature").mapInPandas(run, "_key long, _set long")
+    return keys.withColumn("_n", F.count("*").over(Window.partitionBy("_key"))).where(F.col("_n") > 1).drop("_n")
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between sets under a common key whose signatures are near."""
+    """Links between the labels of sets under a common key whose signatures are near."""
     parts = (
-        (b["_key"].to_numpy(), b["_set"].to_numpy(), np.frombuffer(b"".join(b["_signature"]), np.uint8).reshape(-1, WIDTH))
+        (b["_key"].to_numpy(), b["_label"].to_numpy(), np.frombuffer(b"".join(b["_signature"]), np.uint8).reshape(-1, WIDTH))
         for b in batches
     )
-    return meetings(parts, COMPARED, lambda columns, i, j: (columns[2][i] != columns[2][j]).sum(axis=-1) <= NEAR)
+    for links in meetings(parts, COMPARED, lambda columns, i, j: (columns[2][i] != columns[2][j]).sum(axis=-1) <= NEAR):
+        yield links[links["a"] != links["b"]]
+
+
+def _linked(met: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between labels, for keys and the sets (with ``_label`` and ``_signature``) that meet under them."""
+    rows = met.join(labelled, "_set").select("_key", "_label", "_signature")
+    return rows.repartition("_key").sortWithinPartitions("_key", "_label").mapInPandas(_candidates, "a long, b long")
+
+
+def _clusters(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of sets that may be near copies of one another.
+
+    The first chunk alone connects most of a large group. Its clusters label their sets, and the
+    other chunks write links between different labels only, instead of one for each set and key.
+    """
+    first = connected_components(_linked(_meeting(sets, 0), sets.select("_set", "_signature", F.col("_set").alias("_label"))))
+    first = checkpointed(first)
+    labelled = sets.join(first, F.col("_set") == F.col("node"), "left").select("_set", "_signature", F.coalesce("component", "_set").alias("_label"))
+    others = _linked(_meeting(sets, *range(1, CHUNKS)), labelled)
+    return connected_components(others.unionByName(first.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
 
 def _confirmed(size: int, percent: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -122,16 +146,8 @@ def _groups(documents: DataFrame, size: int, percent: float) -> tuple[DataFrame,
     """Described rows, and ``_set`` with its ``_group`` for every set that is linked with another."""
     rows = checkpointed(_described(documents, size))
     sets = rows.where(F.col("_set").isNotNull()).dropDuplicates(["_set"]).select("_set", "_signature", "doc_id", "_text_key")
-    keys = sets.select("_set", "_signature").mapInPandas(_keys, "_key long, _set long")
-    met = keys.withColumn("_n", F.count("*").over(Window.partitionBy("_key"))).where(F.col("_n") > 1).drop("_n")
-    near = (
-        met.join(sets.select("_set", "_signature"), "_set")
-        .repartition("_key")
-        .sortWithinPartitions("_key", "_set")
-        .mapInPandas(_candidates, "a long, b long")
-    )
     described = sets.select("_set", F.col("doc_id").alias("_doc"), F.col("_text_key").alias("_key"))
-    members = in_blocks(connected_components(near), BLOCK).join(described, "_set")
+    members = in_blocks(_clusters(sets), BLOCK).join(described, "_set")
     texts = documents.select("doc_id", F.xxhash64(whole("text")).alias("_text_key"), whole("text").alias("_text"))
     found = texts.join(members, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
     found = dealt(found.select("_cluster", "_blocks", "_set", "_text"), "_set")
@@ -171,10 +187,10 @@ def _named(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def drop_near_copies(documents: DataFrame, size: int = 5, percent: float = 80) -> DataFrame:
     """One document of each group, and every document without a group, with all columns."""
-    names = documents.columns
     rows, groups = _groups(documents, size, percent)
     kept = _named(rows, groups).where(_stays())
     kept = kept.groupBy(F.col("doc_id").alias("_doc"), F.col("_text_key").alias("_key")).agg(F.count("*").alias("_repeats"))
-    keyed = documents.select(*names, F.xxhash64(whole("text")).alias("_text_key"))
+    # The row in one column, as its own names may clash with these.
+    keyed = documents.select(F.struct("*").alias("_row"), "doc_id", F.xxhash64(whole("text")).alias("_text_key"))
     found = keyed.join(kept, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return keep_once(found, "_repeats", ["doc_id", "_text_key"], names)
+    return keep_once(found, "_repeats", ["doc_id", "_text_key"], ["_row"]).select("_row.*")
