@@ -12,7 +12,7 @@ scoring reads every whole text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -138,12 +138,14 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", max_row
 def score(documents: DataFrame, model: Trees) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row. NULL text counts as empty; repeated
     rows get a row each."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, which workers can read without this package.
+    shared = documents.sparkSession.sparkContext.broadcast(astuple(model))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trees = Trees(*shared.value)
         for b in batches:
             x = np.array([statistics(t) for t in b["_text"]], float).reshape(len(b), STATISTICS)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": shared.value.predict(x)})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "score": trees.predict(x)})
 
     scored = documents.select(id_text("doc_id"), whole("text").alias("_text")).mapInPandas(run, "doc_id string, score double")
     return scored.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
