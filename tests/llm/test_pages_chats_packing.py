@@ -44,6 +44,17 @@ def test_digest_reads_conversations_back(spark):
     assert got == {None: 4, 0: 5, 1: 6, 2: 5, 9: 0}
 
 
+def test_records_without_a_layout_are_kept_apart(spark):
+    turn = {"role": "user", "content": "q"}
+    records = [{"messages": [turn]}, {"messages": []}, {"messages": [{**turn, "name": "x"}]}, {"unheard": 1}, [1], 3]
+    rows = [(1, i, json.dumps(r)) for i, r in enumerate(records)] + [(1, 9, "{no json"), (2, 0, None)]
+    formatted = chat_format.format_records(spark.createDataFrame(rows, "conv_id long, turn int, record string"))
+    assert {r.turn for r in formatted.where("conv_id = 1 and rejected is not null").collect()} == {2, 3, 4, 5, 9}
+    got = {r.conv_id: (r.n_turns, r.n_rejected) for r in chat_format.digest(formatted).collect()}
+    assert got == {1: (1, 5), 2: (0, 0)}
+    assert chat_format.digest(formatted.limit(0)).count() == 0
+
+
 def test_rules_and_malformed_urls(spark):
     urls = {
         "https://a.net/x": ("a.net", "/x", "net/", "block"),

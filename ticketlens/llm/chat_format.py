@@ -95,7 +95,10 @@ def _values(record: object, path: str) -> list[object]:
 
 def canonical_turns(record: object, layouts: dict[str, Layout]) -> list[tuple[str, str]]:
     """(role, text) of each turn; an unknown layout is an error that names its paths, as
-    leaving turns out would change the conversation. NULL roles and texts are empty."""
+    leaving turns out would change the conversation. NULL roles and texts are empty, and so
+    is a record whose only field is an empty list."""
+    if isinstance(record, dict) and list(record.values()) == [[]]:
+        return []
     paths = paths_of(record)
     layout = layouts.get(fingerprint(paths))
     if layout is None:
@@ -131,16 +134,22 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Adds ``formatted`` and ``loss_mask`` to rows with ``conv_id``, ``turn`` (their order) and
-    ``record`` (JSON). A NULL record has no turns."""
+    ``record`` (JSON). A NULL record has no turns. Where the record is no JSON, or no layout fits
+    it, both are NULL and ``rejected`` says why."""
     known = {fingerprint(x.paths): x for x in layouts}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            done = [render(canonical_turns(json.loads(r), known) if r is not None else []) for r in b["record"]]
-            yield pd.DataFrame({"conv_id": b["conv_id"], "turn": b["turn"], "formatted": [x for x, _ in done], "loss_mask": [m for _, m in done]})
+            done = []
+            for record in b["record"]:
+                try:
+                    done.append((*render(canonical_turns(json.loads(record), known) if record is not None else []), None))
+                except (ValueError, TypeError, AttributeError) as error:
+                    done.append((None, None, str(error)))
+            yield pd.concat([b[["conv_id", "turn"]], pd.DataFrame(done, columns=["formatted", "loss_mask", "rejected"], index=b.index)], axis=1)
 
     rows = records.select(id_text("conv_id"), id_text("turn"), "record")
-    done = rows.mapInPandas(run, "conv_id string, turn string, formatted string, loss_mask array<int>")
+    done = rows.mapInPandas(run, "conv_id string, turn string, formatted string, loss_mask array<int>, rejected string")
     return done.withColumns({c: F.col(c).cast(records.schema[c].dataType) for c in ("conv_id", "turn")})
 
 
@@ -149,9 +158,12 @@ class _Digest:
 
     def __init__(self) -> None:
         self.turns, self.learned = hashlib.sha256(), hashlib.sha256()
-        self.n_turns = self.loss_chars = self.chars = 0
+        self.n_turns = self.loss_chars = self.chars = self.rejected = 0
 
-    def add(self, formatted: str, mask: list[int]) -> None:
+    def add(self, formatted: str | None, mask: list[int] | None) -> None:
+        if formatted is None:
+            self.rejected += 1
+            return
         for role, text in parse(formatted):
             self.turns.update(f"{role}\n{text}\n".encode())
             self.n_turns += 1
@@ -162,12 +174,13 @@ class _Digest:
         self.chars += len(formatted)
 
     def row(self) -> tuple:
-        return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.learned.hexdigest(), self.chars
+        return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.learned.hexdigest(), self.chars, self.rejected
 
 
 def digest(formatted: DataFrame) -> DataFrame:
     """Per conversation, read back from the output of ``format_records``: its turns, the text
-    under the loss mask and the formatted length. Rows of one turn number go by their text.
+    under the loss mask, the formatted length and ``n_rejected``, the records left out because no
+    layout fits. Rows of one turn number go by their text.
 
     The rows of a conversation pass by in order and are dropped at once, so one that holds
     a large part of all rows needs no more memory than any other.
@@ -182,18 +195,18 @@ def digest(formatted: DataFrame) -> DataFrame:
                     if state is not None:
                         done.append((now, *state.row()))
                     now, state = conv, _Digest()
-                state.add(text, list(mask))
+                state.add(text, mask)
             yield pd.DataFrame(done, columns=names)
         if state is not None:
             yield pd.DataFrame([(now, *state.row())], columns=names)
 
-    names = ["_conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    names = ["_conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_rejected"]
     kind = formatted.schema["conv_id"].dataType.simpleString()
     # As text, so that a NULL id is a value like any other.
     rows = formatted.select(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("_conv"), "turn", "formatted", "loss_mask")
     return (
         rows.repartition("_conv")
         .sortWithinPartitions("_conv", "turn", "formatted")
-        .mapInPandas(run, "_conv string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+        .mapInPandas(run, "_conv string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_rejected long")
         .select(F.nullif("_conv", F.lit("")).cast(kind).alias("conv_id"), *names[1:])
     )
