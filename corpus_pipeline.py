@@ -28,8 +28,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    """One document of each group of near copies, by two-word shingles."""
+    return near_dedup.drop_near_copies(docs, size=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
