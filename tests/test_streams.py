@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of, same_rows
+from tests.compare import duck_rows, rows_of, same_rows
 from ticketlens.functions import wallclock
 from ticketlens.operators import history
+from ticketlens.plans import streams
+from ticketlens.plans.sql import statements
 from ticketlens.schema import EXPORT_COLUMNS
 from ticketlens.sources import read_exports
 from ticketlens.streaming import exports as S
@@ -137,3 +139,25 @@ def test_stream_jobs_match_batch_on_odd_rows(spark, data_root, scale):
         rows_of(streams.stream_quarantine(spark, source)),
         rows_of(tagged.select("numero", "arquivo", "atualizado_em", "reasons")),
     )
+
+
+def test_alerts_do_not_depend_on_arrival(spark, extract_files, data_root):
+    """The newest extracts arrive first, so earlier runs correct the alerts of later ones."""
+
+    def run(stream, state):
+        S.run_breach_alerts(stream, f"{state}/log", f"{state}/c", compact_every=2)
+
+    state = _two_phase(spark, extract_files, run)
+    got = rows_of(S.breach_alerts(spark, f"{state}/log"))
+    cols, expected = duck_rows(f"{data_root}/sf0.001", statements()["stream_breach_alerts"])
+    assert S.breach_alerts(spark, f"{state}/log").columns == cols
+    assert expected and same_rows(got, expected)
+    assert S.breach_alerts(spark, f"{state}/none").count() == 0
+
+
+def test_results_stay_readable_when_another_job_runs(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    first = streams.stream_current_state(spark, source)
+    before = rows_of(first)
+    streams.stream_daily_closed(spark, source).collect()
+    assert same_rows(rows_of(first), before)

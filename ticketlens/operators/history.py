@@ -148,6 +148,28 @@ def held_back(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     return null_ids.unionByName(conflicting).select(*TICKET_COLUMNS, "atualizado_em", "reason").distinct()
 
 
+def merge_into(state: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """The ticket state after more rows came in, with a ``reason`` for every row that it holds:
+    ``current``, ``conflict`` or ``null_id``.
+
+    ``state`` is an earlier result, or None, and ``rows`` hold the ticket columns and
+    ``atualizado_em``. The state keeps all differing rows of a ticket in conflict, so merging the same
+    rows in one step or many, in any order or again, gives the same state. Tickets that ``rows``
+    do not name are passed on without being compared.
+    """
+    names = [*TICKET_COLUMNS, "atualizado_em"]
+    unnamed, rest = rows.select(*names).where(F.col("numero").isNull()), None
+    if state is not None:
+        touched = rows.select(F.col("numero").alias("_n")).where(F.col("_n").isNotNull()).distinct()
+        known = state.where(F.col("numero").isNotNull())
+        rest = known.join(touched, known.numero == touched._n, "left_anti").select(*names, "reason")
+        unnamed = unnamed.unionByName(state.where(F.col("numero").isNull()).select(*names))
+        rows = rows.select(*names).unionByName(known.join(touched, known.numero == touched._n, "left_semi").select(*names))
+    compared = newest_candidates(rows).select(*names, F.when(F.col("_versions") == 1, "current").otherwise("conflict").alias("reason"))
+    merged = compared.unionByName(unnamed.distinct().withColumn("reason", F.lit("null_id")))
+    return merged if rest is None else merged.unionByName(rest)
+
+
 def upsert(base: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge extract rows into a ticket table by id, latest change wins.
 

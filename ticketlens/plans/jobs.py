@@ -20,8 +20,10 @@ from ticketlens.operators import links as L
 from ticketlens.operators import models as M
 from ticketlens.operators import quality as Q
 from ticketlens.operators import reports as R
+from ticketlens.operators import similar as SI
 from ticketlens.operators import stats as ST
 from ticketlens.operators import targets as T
+from ticketlens.operators import timeline as TL
 from ticketlens.plans import layers
 from ticketlens.schema import TICKET_COLUMNS
 from ticketlens.session import job_dir
@@ -267,8 +269,6 @@ def child_incidents_per_parent(spark: SparkSession, source_dir: str) -> DataFram
 
 # Change extracts.
 
-MERGED_TABLE = "bronze.incidentes_atualizados"
-MERGE_HELD_TABLE = "bronze.incidentes_retidos"
 HISTORY_TABLE = "silver.incidentes_historico"
 
 
@@ -280,20 +280,6 @@ def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.export_file_audit(raw_exports(spark, source_dir))
 
 
-def upsert_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the extracts into the raw tickets by id; write the merged and held-back tables."""
-    rows = H.merge_rows(raw_incidents(spark, source_dir), raw_exports(spark, source_dir))
-    # Both tables come from the same candidate rows; keep them for the two writes.
-    candidates = H.newest_candidates(rows).persist()
-    try:
-        merged, _ = H.split_candidates(candidates)
-        write_table(H.held_back(rows, candidates), MERGE_HELD_TABLE)
-        write_table(merged, MERGED_TABLE)
-    finally:
-        candidates.unpersist()
-    return read_table(spark, MERGED_TABLE)
-
-
 def as_of_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.as_of_state(raw_exports(spark, source_dir))
 
@@ -395,3 +381,26 @@ def daily_open_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_flag_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly disagreement between the source's KPI flags and the recomputed ones."""
     return Q.kpi_flag_drift(enriched_incidents(spark, source_dir))
+
+
+# States at a point in time, and likely originals.
+
+
+def breach_owner_at_limit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who held each breached ticket when its limit ran out, against who closed it."""
+    return TL.breach_owner_at_limit(raw_exports(spark, source_dir))
+
+
+def backlog_age_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open tickets at the end of each day by age and priority."""
+    return TL.backlog_age_buckets(raw_exports(spark, source_dir))
+
+
+def monthly_kpi_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly incidents and breaches as first known against what later extracts made of them."""
+    return TL.monthly_kpi_restatement(raw_exports(spark, source_dir))
+
+
+def parent_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The likely original of each ticket without a parent."""
+    return SI.parent_suggestions(raw_incidents(spark, source_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.session import is_folder, job_dir, path_exists
 from ticketlens.sources import source_path
+from ticketlens.sources.snapshots import current_snapshot
 from ticketlens.streaming import exports as S
 
 EXPORTS = "exportacoes"
@@ -39,14 +40,14 @@ def _current_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     base = job_dir(spark, "stream_current_state", source_path(source_dir, EXPORTS))
     S.run_current_state(_stream(spark, source_dir), f"{base}/log", f"{base}/checkpoint")
     current, conflicts = S.current_state(spark, f"{base}/log")
-    current.write.mode("overwrite").parquet(f"{base}/current")
-    conflicts.write.mode("overwrite").parquet(f"{base}/conflicts")
-    return spark.read.parquet(f"{base}/current")
+    # New folders each time, so that results returned earlier stay readable.
+    tables = current_snapshot(spark, f"{base}/tables").write("current", current).write("conflicts", conflicts)
+    return tables.commit().read("current")
 
 
 def stream_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticket's latest extract row. Tickets whose latest rows conflict are left out and
-    written to the table ``conflicts`` beside the current one."""
+    written to the table ``conflicts`` of the same snapshot."""
     return _current_state_job(spark, source_dir)
 
 
@@ -74,3 +75,10 @@ def stream_asset_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.asset_hourly(spark, f"{base}/log").select(
         "item_de_configuracao", "window_start", F.col("new_tickets").cast("bigint").alias("new_tickets")
     )
+
+
+def stream_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per ticket that an extract shows unresolved past its time limit."""
+    base = job_dir(spark, "stream_breach_alerts", source_path(source_dir, EXPORTS))
+    S.run_breach_alerts(_stream(spark, source_dir), f"{base}/log", f"{base}/checkpoint")
+    return S.breach_alerts(spark, f"{base}/log")

@@ -39,6 +39,7 @@ class Policy:
 
     kpi_priorities: tuple[str, ...] = (P1, P2, P3)
     excluded_status: str = NO_INTERVENTION
+    resolved_status: str = "Resolvido"
     kpi_limits_s: dict[str, int] = field(
         default_factory=lambda: {p: RESOLUTION_LIMITS_S[p] for p in (P1, P2, P3)}
     )

@@ -9,6 +9,7 @@ checkpoint folder, so reliable ``DataFrame.checkpoint()`` works too.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder; a missing path is an error."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory()
+
+
+def put_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all; one that exists is an error."""
+    jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
+    final = jvm.Path(path)
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part = jvm.Path(f"{final.getParent()}/_{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(final) or not fs.rename(part, final):
+        fs.delete(part, False)
+        raise FileExistsError(path)

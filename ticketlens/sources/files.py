@@ -17,14 +17,18 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_incidents(spark: SparkSession, path: str) -> DataFrame:
+def _listed(path: str | list[str]) -> list[str]:
+    return [path] if isinstance(path, str) else path
+
+
+def read_incidents(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ticket export: 19 columns, all text except ``duracao`` (64-bit)."""
-    return spark.read.schema(TICKET_SCHEMA).parquet(path)
+    return spark.read.schema(TICKET_SCHEMA).parquet(*_listed(path))
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The change extracts: the 19 ticket columns plus change time, run time and file."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    return spark.read.schema(EXPORT_SCHEMA).parquet(*_listed(path))
 
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:

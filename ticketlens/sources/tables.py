@@ -1,15 +1,16 @@
 """Layer namespaces and whole-table replacement.
 
-Every layer write replaces the whole table. Tables are written with an explicit
-location under the session's warehouse folder, so a rerun in a new session (whose
-in-memory catalog forgot the table) replaces the old files instead of failing on
-a leftover directory. The format is a parameter; Parquet is the default because it
-needs no extra library. A Parquet overwrite is not atomic: a run stopped mid-write
-leaves a partial table that the next run replaces whole.
+Every write replaces the whole table: it goes to a new folder below the table's location, and
+the catalog is pointed there once all files are written. A write that is stopped leaves the
+old table as it was, and results read from an earlier version stay valid. Earlier folders are
+kept; remove them by age with the storage's own rules. The format is a parameter; Parquet is
+the default because it needs no extra library.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYER_NAMESPACES = {
@@ -38,14 +39,27 @@ def write_table(
     format: str = "parquet",
     path: str | None = None,
 ) -> str:
-    """Replace table ``name`` (``namespace.table``) with ``df``; returns its location."""
+    """Replace table ``name`` (``namespace.table``) with ``df``; returns the folder that holds it now."""
     spark = df.sparkSession
     if "." in name:
         ns = name.split(".", 1)[0]
         ensure_namespaces(spark, {ns: LAYER_NAMESPACES.get(ns, f"Layer {ns}.")})
-    location = path or table_location(spark, name)
-    df.write.format(format).mode("overwrite").option("path", location).saveAsTable(name)
-    return location
+    folder = f"{path or table_location(spark, name)}/{uuid.uuid4().hex}"
+    df.write.format(format).save(folder)
+    _point(spark, name, format, folder)
+    return folder
+
+
+def _point(spark: SparkSession, name: str, format: str, folder: str) -> None:
+    """Make the catalog read table ``name`` from ``folder``; in one step where its columns stay the same."""
+    schema = spark.read.format(format).load(folder).schema
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source=format, schema=schema)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -18,11 +18,14 @@ stop at any point, resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from ticketlens.functions import eligible, breached, wallclock, well_formed_id
+from ticketlens.functions import breached, eligible, kpi_limit, wallclock, well_formed_id
 from ticketlens.operators import history
 from ticketlens.policy import DEFAULT_POLICY, Policy
 from ticketlens.schema import EXPORT_SCHEMA
@@ -267,3 +270,61 @@ def run_asset_hourly(
 def asset_hourly(spark: SparkSession, log_dir: str) -> DataFrame:
     """Current hourly new-ticket counts per asset."""
     return latest_entries(spark, log_dir, HOURLY_KEYS, HOURLY_SCHEMA)
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ALERT_SCHEMA = "numero string, first struct<at:bigint,changed:bigint,overdue:bigint,prioridade:string,grupo_designado:string>"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, so it may outgrow the executors' memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def first_overdue(stream: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per ticket, the first extract run that shows it open past its limit.
+
+    Times and lengths for which the greater wins are kept negated, so the smallest row is the one
+    to report. A smallest row does not depend on the order of arrival: a late extract with an
+    earlier run replaces the alert, and nothing is dropped as late.
+    """
+    waiting = [x for x in policy.open_status_labels if x != policy.resolved_status]
+    past = F.unix_micros("exportado_em") - F.unix_micros(wallclock("aberto").ts) - kpi_limit(policy) * 1_000_000
+    row = F.struct(
+        F.unix_micros("exportado_em").alias("at"),
+        (-F.unix_micros("atualizado_em")).alias("changed"),
+        (-F.floor(F.col("_past") / 1_000_000)).cast("bigint").alias("overdue"),
+        "prioridade",
+        "grupo_designado",
+    )
+    return (
+        stream.where(F.col("numero").isNotNull() & F.col("status").isin(*waiting) & F.col("incidente_pai").isNull())
+        .withColumn("_past", past)
+        .where(F.col("_past") > 0)
+        .groupBy("numero")
+        .agg(F.min(row).alias("first"))
+    )
+
+
+def run_breach_alerts(stream: DataFrame, log_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Maintain each ticket's alert as a change log; read it with ``breach_alerts``."""
+    with state_on_disk(stream.sparkSession):
+        run_change_log(first_overdue(stream), log_dir, checkpoint_dir, ["numero"], compact_every)
+
+
+def breach_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """One alert per ticket that was ever seen open past its limit."""
+    return latest_entries(spark, log_dir, ["numero"], ALERT_SCHEMA).select(
+        "numero",
+        "first.prioridade",
+        "first.grupo_designado",
+        F.timestamp_micros("first.at").alias("alerted_at"),
+        (-F.col("first.overdue")).alias("overdue_s"),
+    )
