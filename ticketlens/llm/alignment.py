@@ -36,7 +36,9 @@ PART, SPAN = 1 << 16, 1 << 14
 # Fragments joined at once.
 FAN = 32
 # Links that a block of documents holds, about.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
+# Rows handed over at once, as each carries its links.
+ROWS = 500
 # A single space between two other characters: no token of either kind crosses its front.
 _SAFE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 # The second vocabulary's ids are below this, so that a pair of ids fits 32 bits.
@@ -181,6 +183,9 @@ def _encoded(documents: DataFrame, ranks: str, model: bytes, part: int) -> DataF
                 held += len(links)
                 if held > BLOCK:
                     block, held = block + 1, 0
+                if len(out) == ROWS:
+                    yield pd.DataFrame(out, columns=names)
+                    out = []
             yield pd.DataFrame(out, columns=names)
 
     names = ["_block", "doc_id", "_key", "_part", "_copies", "n_a", "n_b", "n_links", "groups_sha256", "links", *_FRAGMENT_NAMES]
