@@ -29,7 +29,8 @@ def resolution_curves(tickets: DataFrame, exports: DataFrame, hours: int = 96, p
     watched = (F.lit(last_run).cast("bigint") - F.unix_micros(wallclock("aberto").ts)) / 1_000_000
     done = F.col("duracao").isNotNull()
     time = F.when(done, F.col("duracao").cast("double")).when(F.col("status").isin(*waiting), watched)
-    timed = tickets.select("prioridade", done.alias("_done"), F.least(time, F.lit(hours * HOUR_S + 1.0)).alias("_t")).where("_t >= 0")
+    known = tickets.select("prioridade", done.alias("_done"), time.alias("_t")).where("_t >= 0")
+    timed = known.withColumn("_t", F.least("_t", F.lit(hours * HOUR_S + 1.0)))
     times = timed.groupBy("prioridade", "_t").agg(F.count("*").alias("_n"), F.count_if("_done").alias("_d"))
 
     still = F.sum("_n").over(Window.partitionBy("prioridade").orderBy(F.col("_t").desc()))

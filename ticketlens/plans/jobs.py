@@ -20,6 +20,7 @@ from ticketlens.operators import links as L
 from ticketlens.operators import models as M
 from ticketlens.operators import quality as Q
 from ticketlens.operators import reports as R
+from ticketlens.operators import risk as RI
 from ticketlens.operators import similar as SI
 from ticketlens.operators import stats as ST
 from ticketlens.operators import targets as T
@@ -404,3 +405,8 @@ def monthly_kpi_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 def parent_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The likely original of each ticket without a parent."""
     return SI.parent_suggestions(raw_incidents(spark, source_dir))
+
+
+def breach_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on earlier tickets and give the latest ones their risk of breach; store the model."""
+    return RI.breach_risk(raw_incidents(spark, source_dir), model_dir=job_dir(spark, "breach_risk_model", source_dir))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators import features, quality, reports
+from ticketlens.operators import active, features, quality, reports, shifts, survival
 from ticketlens.operators.enrich import enrich_incidents
 from ticketlens.operators.history import merge_into
 from ticketlens.schema import TICKET_COLUMNS
@@ -32,13 +32,31 @@ REPORTS = {
 }
 
 
-def _files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The files of both exports, listed without reading them."""
+def _files(spark: SparkSession, source_dir: str, *exports: str) -> DataFrame:
+    """The files of these exports, listed without reading them."""
     found = [
         spark.read.format("binaryFile").load(source_path(source_dir, t)).select(F.lit(t).alias("export"), "path", "length", "modificationTime")
-        for t in (TICKETS, EXPORTS)
+        for t in exports
     ]
-    return found[0].unionByName(found[1])
+    return reduce(DataFrame.unionByName, found)
+
+
+def _new_files(files: DataFrame, layers: Snapshot) -> DataFrame | None:
+    """The files that a snapshot does not hold yet. None if it holds no files, or some that have changed."""
+    if "files" not in layers:
+        return None
+    was = layers.read("files").select(F.col("path").alias("_path"), F.col("length").alias("_length"), F.col("modificationTime").alias("_time"))
+    both = files.join(was, F.col("path") == F.col("_path"), "left")
+    changed = (F.col("length") != F.col("_length")) | (F.col("modificationTime") != F.col("_time"))
+    return both.where(F.col("_path").isNull()).select(*files.columns) if both.where(changed).isEmpty() else None
+
+
+def _paths(files: DataFrame) -> dict[str, list[str]]:
+    """The names of files per export, which the reader needs."""
+    found = {TICKETS: [], EXPORTS: []}
+    for r in files.select("export", "path").collect():
+        found[r.export].append(r.path)
+    return found
 
 
 def raw_tickets(layers: Snapshot) -> DataFrame:
@@ -59,17 +77,9 @@ def merged_tickets(spark: SparkSession, source_dir: str) -> Snapshot:
     time has changed means that the source was replaced: then all files are merged anew.
     """
     layers = current_snapshot(spark, job_dir(spark, "layers", source_dir))
-    now, new = _files(spark, source_dir), None
-    if "files" in layers:
-        was = layers.read("files").select(F.col("path").alias("_path"), F.col("length").alias("_length"), F.col("modificationTime").alias("_time"))
-        both = now.join(was, F.col("path") == F.col("_path"), "left")
-        changed = (F.col("length") != F.col("_length")) | (F.col("modificationTime") != F.col("_time"))
-        if both.where(changed).isEmpty():
-            new = both.where(F.col("_path").isNull())
-    # The reader needs the names of the new files, and only those.
-    added = {TICKETS: [], EXPORTS: []}
-    for r in (now if new is None else new).select("export", "path").collect():
-        added[r.export].append(r.path)
+    now = _files(spark, source_dir, TICKETS, EXPORTS)
+    new = _new_files(now, layers)
+    added = _paths(now if new is None else new)
     if new is not None and not any(added.values()):
         return layers
     rows = []
@@ -78,7 +88,7 @@ def merged_tickets(spark: SparkSession, source_dir: str) -> Snapshot:
     if added[EXPORTS]:
         rows.append(read_exports(spark, added[EXPORTS]).select(*TICKET_COLUMNS, "atualizado_em"))
     before = None if new is None else layers.read("tickets")
-    files = now if new is None else layers.read("files").unionByName(new.select(*now.columns))
+    files = now if new is None else layers.read("files").unionByName(new)
     return layers.without(*DERIVED).write("tickets", merge_into(before, reduce(DataFrame.unionByName, rows)), "reason").write("files", files)
 
 
@@ -140,3 +150,34 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
         incidents = F.coalesce(F.sum(count), F.lit(0)).cast("bigint") if count else F.lit(None).cast("bigint")
         rows.append(spark.table(table).agg(F.count("*").alias("row_count"), incidents.alias("incidents")).select(F.lit(name).alias("report"), "*"))
     return reduce(DataFrame.unionByName, rows)
+
+
+def active_tickets_by_range(spark: SparkSession, source_dir: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Distinct tickets active in each range of dates (``from_day``, ``to_day``), by default every calendar
+    month and year. New extracts update the stored sketches of their own dates; ranges only read sketches."""
+    stored = current_snapshot(spark, job_dir(spark, "active_tickets", source_dir))
+    now = _files(spark, source_dir, EXPORTS)
+    new = _new_files(now, stored)
+    paths = _paths(now if new is None else new)[EXPORTS]
+    if paths:
+        days = active.daily_sketches(read_exports(spark, paths))
+        if new is None:
+            stored = stored.write("sketches", days).write("files", now)
+        else:
+            files = stored.read("files").unionByName(new)
+            # Kept first, as the new days are both looked up and merged.
+            stored = stored.write("new", days)
+            stored = stored.write("sketches", active.with_days(stored.read("sketches"), stored.read("new"))).write("files", files).without("new")
+        stored = stored.commit()
+    sketches = stored.read("sketches")
+    return active.active_by_range(sketches, active.calendar_ranges(sketches) if ranges is None else ranges)
+
+
+def resolution_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per priority, the share of tickets still unfinished after each hour."""
+    return survival.resolution_curves(upsert_exports(spark, source_dir), read_exports(spark, source_path(source_dir, EXPORTS)))
+
+
+def volume_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of steady weekly volume, overall and per product."""
+    return shifts.volume_shifts(upsert_exports(spark, source_dir))
