@@ -19,7 +19,7 @@ ROWS = [
     (1, "Hello world, hello again"), (2, None), (3, ""), (4, LONG * 5), (5, "a lower ▁ block"),
     (6, LONG * 4 + "▁" + LONG * 4), (7, " \n x"), (8, "<|endoftext|> </s> plain"), (9, "x" * 700),
     (None, "Hello world"), (1, "Hello world, hello again"), (4, LONG * 5), (4, LONG * 5 + "!"),
-]
+]
 
 
 def plain(rows):

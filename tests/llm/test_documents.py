@@ -226,7 +226,7 @@ def test_empty_tables(spark, no_docs):
         near_dedup.group_near_copies(no_docs), exact_dedup.find_copies(no_docs), line_dedup.repeated_lines(no_docs),
         quality_rules.judge(no_docs), mixing.taken_words(mixing.plan_mix(no_docs)),
         toxicity.classify(no_docs, labels), quality_model.classify(no_docs, labels),
-    ):
+    ):
         assert rows.count() == 0
 
 

@@ -127,7 +127,7 @@ def plan_mix(
     quotas = totals.withColumn("_quota", quota).select(
         F.col("_nth").alias("_n"), F.col("_shard").alias("_s"),
         F.floor(F.col("_quota") / F.col("_total")).alias("_passes"), (F.col("_quota") % F.col("_total")).alias("_rest"),
-    )
+    )
     start = F.col("_end") - F.col("_words")
     at_cut = places.select("_nth", "_shard", "_key", "_words", "_end").join(
         quotas, (F.col("_nth") == F.col("_n")) & (F.col("_shard") == F.col("_s"))

@@ -57,7 +57,7 @@ def statistics(text: str) -> list[float]:
         len(set(words)) / n, pairs, same, len(lines) / n, len(set(lines)) / len(lines), ends,
         raw[124] / n, raw[33] / n, (raw[35] + raw[42] + raw[36] + raw[37] + raw[38]) / n,
         max(map(len, words)), sum(map(str.isupper, words)) / n, raw[61] / n,
-    ]
+    ]
 
 
 @dataclass(frozen=True)

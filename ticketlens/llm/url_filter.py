@@ -132,4 +132,4 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad: Column | None = None, li
         "page_id", "host", "path",
         fitting_rule(host, path, rules).alias("rule"),
         F.coalesce(fitting_rule(host, path, rules, "verdict"), own).alias("verdict"),
-    )
+    )
