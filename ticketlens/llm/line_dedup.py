@@ -6,7 +6,8 @@ An exact set-similarity join over the lines' word sets:
    rarity. Two sets that overlap enough must share one of their first, rarest words.
 2. Lines that share such a word are compared by length, by the word's place in both, and by a
    map in which every word flips one bit. Each filter only rules out pairs that cannot overlap enough.
-3. Lines that may match are gathered in clusters and compared on their full word sets.
+3. Lines that may match are gathered in clusters and compared on their full word sets. A bitmap
+   of fixed size tells which lines these are, so that whole texts are never moved.
 
 A line is removed when an earlier line, by document id and line number, has the same words or
 overlaps it by ``percent`` of the union. Equal lines collapse to one before the join, however
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,16 @@ from ticketlens.llm.overlap import TASK, comparer, dealt, in_blocks, meetings
 from ticketlens.llm.text import checkpointed, id_text, mixed, runs, whole
 from ticketlens.operators.components import connected_components
 
-RARITY_BITS, SLICES = 22, 64
+RARITY_BITS, SLICES = 22, 16
+# Size of the bitmap that marks the lines to compare.
+MARK_BITS = 26
 # Characters whose words are hashed at once.
 CHARS = 2_000_000
-# Lines have a map of 64 bits, which says little about long lines; from so many words on they have 256 bits.
-WIDE = 48
+# Lines have a map of 64 bits, which says little about long lines. They have 128 and 256 bits from so many words on.
+WIDE, WIDER = 48, 160
 MAPS = ["_map0", "_map1", "_map2", "_map3"]
+# Two hashes of 64 bits tell word sets apart; the index of words carries the first only.
+SET = ["_set", "_check"]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Most lines under one word that are compared there, and lines in a block of a cluster.
 COMPARED, BLOCK = 4000, 1000
@@ -70,6 +76,16 @@ def _lines(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return owner[some], number[some], size[some], h
 
 
+def _order(h: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The places of all words by line, and by hash within each line."""
+    bits = np.uint64(int(line[-1]).bit_length())
+    order = np.argsort((line.astype(np.uint64) << (np.uint64(63) - bits)) | (h >> (bits + np.uint64(1))))
+    now, there = h[order], line[order]
+    # Hashes that differ only in the bits left out can stand in the wrong order.
+    wrong = (now[1:] < now[:-1]) & (there[1:] == there[:-1])
+    return np.lexsort((h, line)) if wrong.any() else order
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
@@ -81,20 +97,22 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for texts in (b["_text"].iloc[part] for b in batches for part in _parts(b["_text"])):
-            found, times = np.unique(_bucket(_lines(texts)[3]), return_counts=True)
-            total[found] += times
-        yield pd.DataFrame({"slice": range(SLICES), "counts": [x.tobytes() for x in np.split(total, SLICES)]})
+            np.add.at(total, _bucket(_lines(texts)[3]), 1)
+        for k, own in enumerate(np.split(total, SLICES)):
+            found = np.flatnonzero(own)
+            yield pd.DataFrame({"slice": [k], "buckets": [found.astype(np.int32).tobytes()], "counts": [own[found].tobytes()]})
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for b in batches:
-            for k, x in zip(b["slice"], b["counts"]):
-                total[k] = total.get(k, 0) + np.frombuffer(x, np.int64)
+            for k, found, x in zip(b["slice"], b["buckets"], b["counts"]):
+                own = total.setdefault(k, np.zeros((1 << RARITY_BITS) // SLICES, np.int64))
+                own[np.frombuffer(found, np.int32)] += np.frombuffer(x, np.int64)
         # Four steps per doubling: 63 doublings stay below 256.
         ranks = [np.where(x < 2, x, 1 + 4 * np.log2(np.maximum(x, 1))).astype(np.uint8).tobytes() for x in total.values()]
         yield pd.DataFrame({"slice": list(total), "ranks": ranks}, columns=["slice", "ranks"])
 
-    rows = documents.select(whole("text").alias("_text")).mapInPandas(count, "slice int, counts binary")
+    rows = documents.select(whole("text").alias("_text")).mapInPandas(count, "slice int, buckets binary, counts binary")
     found = rows.repartition(SLICES, "slice").mapInPandas(rank, "slice int, ranks binary").toPandas().sort_values("slice")
     return np.concatenate([np.frombuffer(x, np.uint8) for x in found["ranks"]] or [np.zeros(1 << RARITY_BITS, np.uint8)])
 
@@ -105,55 +123,58 @@ def _needed(size: np.ndarray, percent: float) -> np.ndarray:
 
 
 def _maps(h: np.ndarray, start: np.ndarray, size: np.ndarray) -> dict[str, np.ndarray]:
-    """The map of every line in four parts. A short line has all its words in the first part."""
+    """The map of every line in four parts. A short line has all its words in the first part, a longer one in the first two."""
     bit = np.uint64(1) << (h & np.uint64(63))
-    part = np.where(np.repeat(size >= WIDE, size), (h >> np.uint64(6)) & np.uint64(3), np.uint64(0))
+    parts = np.where(size < WIDE, 0, np.where(size < WIDER, 1, 3)).astype(np.uint64)
+    part = (h >> np.uint64(6)) & np.repeat(parts, size)
     return {m: np.bitwise_xor.reduceat(bit * (part == i), start).view(np.int64) for i, m in enumerate(MAPS)}
 
 
 def _described(documents: DataFrame, ranks: np.ndarray, percent: float) -> DataFrame:
-    """A row per line: ``doc_id``, ``_text_key``, ``line``, its word set's identity ``_set``,
+    """A row per line: ``doc_id``, ``_text_key``, ``line``, its word set's identity in two hashes, ``SET``,
     ``_size`` and ``MAPS``, how many of its words occur nowhere else, ``_alone``, and its rarest other words, ``_first``,
     under which it meets lines with other words."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in (b.iloc[part] for b in batches for part in _parts(b["_text"])):
-            owner, number, size, h = _lines(b["_text"])
-            if not len(owner):
-                continue
-            line = np.repeat(np.arange(len(owner)), size)
-            # The rank in front of the hash puts rare words first.
-            h = (shared.value[_bucket(h)].astype(np.uint64) << np.uint64(56)) | (h >> np.uint64(8))
-            order = np.lexsort((h, line))
-            h, line = h[order], line[order]
-            new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))
-            h, line = h[new], line[new]
-            start = np.searchsorted(line, np.arange(len(owner)))
-            size = np.diff(np.append(start, len(h)))
-            place = np.arange(len(h)) - start[line]
-            alone = h < np.uint64(2 << 56)
-            # Sets too small to overlap a larger one enough repeat only as equal sets, which are one row by then.
-            joined = 100 * size >= percent * (size + 1)
-            first = (place <= (size - _needed(size, percent))[line]) & ~alone & joined[line]
-            ends = np.cumsum(np.bincount(line[first], minlength=len(owner)))[:-1]
-            yield pd.DataFrame(
-                {
-                    "doc_id": b["doc_id"].to_numpy()[owner],
-                    "_text_key": b["_text_key"].to_numpy()[owner],
-                    "line": number,
-                    "_set": np.add.reduceat(mixed(h), start).view(np.int64),
-                    "_size": size,
-                    **_maps(h, start, size),
-                    "_alone": np.bincount(line[alone], minlength=len(owner)),
-                    "_first": np.split(h[first].astype(np.uint32).view(np.int32), ends),
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b["_text"].to_pandas()
+            for part in _parts(texts):
+                owner, number, size, h = _lines(texts.iloc[part])
+                if not len(owner):
+                    continue
+                line = np.repeat(np.arange(len(owner)), size)
+                # The rank in front of the hash puts rare words first.
+                h = (shared.value[_bucket(h)].astype(np.uint64) << np.uint64(56)) | (h >> np.uint64(8))
+                order = _order(h, line)
+                h, line = h[order], line[order]
+                new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))
+                h, line = h[new], line[new]
+                start = np.searchsorted(line, np.arange(len(owner)))
+                size = np.diff(np.append(start, len(h)))
+                place = np.arange(len(h)) - start[line]
+                alone = h < np.uint64(2 << 56)
+                # Sets too small to overlap a larger one enough repeat only as equal sets, which are one row by then.
+                joined = 100 * size >= percent * (size + 1)
+                first = (place <= (size - _needed(size, percent))[line]) & ~alone & joined[line]
+                ends = np.append(0, np.cumsum(np.bincount(line[first], minlength=len(owner)))).astype(np.int32)
+                columns = {
+                    "doc_id": b["doc_id"].take(pa.array(owner + part.start)),
+                    "_text_key": b["_text_key"].take(pa.array(owner + part.start)),
+                    "line": pa.array(number.astype(np.int32)),
+                    "_set": pa.array(np.add.reduceat(mixed(h), start).view(np.int64)),
+                    "_check": pa.array(np.add.reduceat(mixed(h ^ _BASE), start).view(np.int64)),
+                    "_size": pa.array(size.astype(np.int32)),
+                    **{name: pa.array(x) for name, x in _maps(h, start, size).items()},
+                    "_alone": pa.array(np.bincount(line[alone], minlength=len(owner)).astype(np.int32)),
+                    "_first": pa.ListArray.from_arrays(pa.array(ends), pa.array(h[first].astype(np.uint32).view(np.int32))),
                 }
-            )
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select(id_text("doc_id"), F.xxhash64(whole("text")).alias("_text_key"), whole("text").alias("_text"))
     maps = ", ".join(f"{m} long" for m in MAPS)
-    schema = f"doc_id string, _text_key long, line int, _set long, _size int, {maps}, _alone int, _first array<int>"
-    return rows.mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+    schema = f"doc_id string, _text_key long, line int, _set long, _check long, _size int, {maps}, _alone int, _first array<int>"
+    return rows.mapInArrow(run, schema).withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def _may_match(percent: float):
@@ -172,10 +193,11 @@ def _may_match(percent: float):
         left = np.flatnonzero(able)
         i, j, a, b = i[left], j[left], a[left], b[left]
         apart = [m[i] ^ m[j] for m in maps]
-        # The parts of a long line's map, laid over each other, are what it would have as a short one.
-        folded = np.bitwise_count(np.bitwise_xor.reduce(apart)).astype(np.int64)
-        full = sum(np.bitwise_count(x).astype(np.int64) for x in apart)
-        able[left] = a + b - np.where((a >= WIDE) == (b >= WIDE), full, folded) >= 2 * need[left]
+        # The parts of a longer line's map, laid over each other, are what it would have as a shorter one.
+        half = [apart[0] ^ apart[2], apart[1] ^ apart[3]]
+        one, two, four = (sum(np.bitwise_count(x).astype(np.int64) for x in parts) for parts in ([half[0] ^ half[1]], half, apart))
+        least = np.minimum(a, b)
+        able[left] = a + b - np.where(least < WIDE, one, np.where(least < WIDER, two, four)) >= 2 * need[left]
         return able
 
     return test
@@ -196,33 +218,67 @@ def _reach(percent: float):
 
 def _candidates(percent: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ("_word", "_set", "_size", "_place")
-        parts = ((*(b[c].to_numpy() for c in columns), *(b[m].to_numpy().view(np.uint64) for m in MAPS)) for b in batches)
+        parts = (
+            (key >> 32, b["_set"].to_numpy(), key & 0xFFFFFFFF, b["_place"].to_numpy(), *(b[m].to_numpy().view(np.uint64) for m in MAPS))
+            for b in batches
+            for key in [b["_key"].to_numpy()]
+        )
         return meetings(parts, COMPARED, _may_match(percent), _reach(percent))
 
     return run
 
 
+def _marks(places: DataFrame) -> np.ndarray:
+    """A bitmap of ``2 ** MARK_BITS`` bits that marks lines, given by ``_text_key`` and ``line``."""
+    bit = F.pmod(F.pmod("_text_key", F.lit(1 << MARK_BITS)) + F.col("line"), F.lit(1 << MARK_BITS)) + 1
+    parts = places.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for part, bits in parts.toPandas().itertuples(index=False):
+        marks[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def _marked_lines(documents: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``doc_id`` (as text), ``_text_key``, ``line`` and ``_text`` of all marked lines, and of a few others that share a mark."""
+    shared = documents.sparkSession.sparkContext.broadcast(marks)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            lines = b["_text"].str.count("\n").to_numpy(int) + 1
+            owner = np.repeat(np.arange(len(b)), lines)
+            number = np.arange(len(owner)) - (np.cumsum(lines) - lines)[owner]
+            bit = (b["_text_key"].to_numpy()[owner] + number) & ((1 << MARK_BITS) - 1)
+            hit = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+            owner, number = owner[hit], number[hit]
+            split = {i: b["_text"].iat[i].split("\n") for i in np.unique(owner)}
+            own = b[["doc_id", "_text_key"]].iloc[owner]
+            yield own.assign(line=number, _text=[split[i][n] for i, n in zip(owner, number)])
+
+    rows = documents.select(id_text("doc_id"), F.xxhash64(whole("text")).alias("_text_key"), whole("text").alias("_text"))
+    return rows.mapInPandas(run, "doc_id string, _text_key long, line int, _text string")
+
+
 def _confirmed(percent: float):
     """The lines of a task, in corpus order, that overlap an earlier one enough."""
 
     def hashed(b: pd.DataFrame) -> pd.DataFrame:
         """The rows with the sorted distinct hashes of their line's words."""
         h, line = _words("\n".join(b["_text"]).lower())
-        order = np.lexsort((h, line))
+        order = _order(h, line)
         h, line = h[order], line[order]
         new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))
         h, line = h[new], line[new]
         return b.drop(columns="_text").assign(_words=np.split(h, np.searchsorted(line, np.arange(1, len(b)))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [np.empty(0, np.int64)]
+        found = [np.empty((0, 2), np.int64)]
         parts = (hashed(b.iloc[part]) for b in batches for part in _parts(b["_text"]))
         for own in runs(parts, TASK):
+            ids = np.stack([own[name].to_numpy() for name in SET], axis=1)
             # A document that occurs in several rows brings its line as often.
-            once = np.sort(np.unique(own["_set"].to_numpy(), return_index=True)[1])
-            ids, sets = own["_set"].to_numpy()[once], own["_words"].to_numpy()[once]
-            members, near = comparer(list(sets), percent)
+            once = np.append(True, (ids[1:] != ids[:-1]).any(axis=1))
+            ids = ids[once]
+            members, near = comparer(own["_words"].to_numpy()[once].tolist(), percent)
             left = np.arange(len(members))
             later = np.zeros(len(members), bool)
             # A removed line still removes later ones.
@@ -234,7 +290,7 @@ def _confirmed(percent: float):
                 later[left[hit]] = True
                 left = left[~hit]
             found.append(ids[members[later]])
-        yield pd.DataFrame({"_set": np.concatenate(found)})
+        yield pd.DataFrame(np.concatenate(found), columns=SET)
 
     return run
 
@@ -248,21 +304,28 @@ def repeated_lines(documents: DataFrame, percent: float = 80) -> DataFrame:
     """
     lines = checkpointed(_described(documents, word_ranks(documents), percent))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text_key", "line")
-    sets = lines.groupBy("_set").agg(F.min(order).alias("_at"))
-    described = lines.select("_set", "_size", *MAPS, "_alone", "_first").distinct()
+    # Equal sets agree in all that describes them.
+    same = [F.first(name).alias(name) for name in ("_size", *MAPS, "_alone", "_first")]
+    described = checkpointed(lines.groupBy(*SET).agg(F.min(order).alias("_at"), *same))
+    sets = described.select(*SET, "_at")
     words = described.select("_set", "_size", *MAPS, "_alone", F.posexplode("_first").alias("_nth", "_word"))
-    words = words.select("_set", "_size", *MAPS, (F.col("_alone") + F.col("_nth")).alias("_place"), "_word")
-    met = words.repartition("_word").sortWithinPartitions("_word", "_size").mapInPandas(_candidates(percent), "a long, b long")
-    members = in_blocks(connected_components(met), BLOCK).join(sets.select("_set", "_at"), "_set")
-    texts = documents.select(F.col("doc_id").alias("_doc"), F.xxhash64(whole("text")).alias("_key"), whole("text").alias("_whole"))
-    here = (F.col("_key") == F.col("_at._text_key")) & F.col("_doc").eqNullSafe(F.col("_at.doc_id"))
-    own = F.get(F.split("_whole", "\n"), F.col("_at.line")).alias("_text")
-    found = dealt(texts.join(members, here).select("_cluster", "_blocks", "_set", "_at", own), "_at").drop("_at")
-    later = found.mapInPandas(_confirmed(percent), "_set long").distinct().withColumn("_later", F.lit(True))
-
-    verdicts = sets.select("_set", "_at").join(later, "_set", "left")
+    # Word and size in one number, which sorts fast.
+    key = F.shiftleft(F.col("_word").cast("long"), 32).bitwiseOR(F.col("_size").cast("long"))
+    words = words.select(key.alias("_key"), "_set", (F.col("_alone") + F.col("_nth")).alias("_place"), *MAPS)
+    met = words.repartition(F.shiftright("_key", 32)).sortWithinPartitions("_key").mapInPandas(_candidates(percent), "a long, b long")
+    members = checkpointed(in_blocks(connected_components(met), BLOCK).join(sets, "_set"))
+    texts = _marked_lines(documents, _marks(members.select("_at._text_key", "_at.line")))
+    here = (
+        (F.col("_text_key") == F.col("_at._text_key"))
+        & (F.col("line") == F.col("_at.line"))
+        & F.col("doc_id").eqNullSafe(F.col("_at.doc_id").cast("string"))
+    )
+    found = dealt(texts.join(members, here).select("_cluster", "_blocks", *SET, "_at", "_text"), "_at").drop("_at")
+    later = found.mapInPandas(_confirmed(percent), "_set long, _check long").distinct().withColumn("_later", F.lit(True))
+
+    verdicts = sets.join(later, SET, "left")
     gone = F.col("_later").isNotNull() | (order != F.col("_at"))
-    removed = lines.select("_set", "doc_id", "_text_key", "line").join(verdicts, "_set").where(gone)
+    removed = lines.select(*SET, "doc_id", "_text_key", "line").join(verdicts, SET).where(gone)
     removed = removed.groupBy("doc_id", "_text_key").agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
     rows = documents.select(F.col("doc_id").alias("_doc"), F.xxhash64(whole("text")).alias("_key")).distinct()
     same = (F.col("_key") == F.col("_text_key")) & F.col("_doc").eqNullSafe(F.col("doc_id"))
