@@ -252,7 +252,8 @@ def _marked_lines(documents: DataFrame, marks: np.ndarray) -> DataFrame:
             owner, number = owner[hit], number[hit]
             split = {i: b["_text"].iat[i].split("\n") for i in np.unique(owner)}
             own = b[["doc_id", "_text_key"]].iloc[owner]
-            yield own.assign(line=number, _text=[split[i][n] for i, n in zip(owner, number)])
+            # Without a hit, a plain list would become a column of numbers.
+            yield own.assign(line=number, _text=np.array([split[i][n] for i, n in zip(owner, number)], object))
 
     rows = documents.select(id_text("doc_id"), F.xxhash64(whole("text")).alias("_text_key"), whole("text").alias("_text"))
     return rows.mapInPandas(run, "doc_id string, _text_key long, line int, _text string")
