@@ -167,6 +167,22 @@ def test_repeated_lines_match_all_pairs(spark, least, most, vocabulary):
     }
 
 
+def test_lines_of_repeated_rows_long_texts_and_clashing_columns(spark):
+    long = [f"w{i}" for i in range(3000)]
+    first, own = "Alpha beta gamma\nonly here", "something else entirely"
+    rows = [
+        (1, first), (1, first), (None, f"alpha  gamma beta\n{own}"),
+        (2, " ".join(long)), (3, " ".join(["new", *long[1:]]) + "\nlast words stand"),
+    ]
+    names = ["_key", "_doc", "_row", "removed_lines", "_text_key", "_set"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", *(F.lit(n).alias(n) for n in names))
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in got.collect()]
+    want = [(1, first), (1, first), (None, own), (2, " ".join(long)), (3, "last words stand")]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_quality_counts_and_filter(docs):
     got = quality_rules.judge(docs)
     for r in got.where("doc_id in (0, 7, 100, 101, 103, 104)").collect():

@@ -338,9 +338,10 @@ def repeated_lines(documents: DataFrame, percent: float = 80) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame, percent: float = 80) -> DataFrame:
     """The documents with those lines taken out of their text; all rows and columns stay."""
-    names = documents.columns
+    # The whole row is one column meanwhile, so that no name of its columns can clash.
+    rows = documents.select("doc_id", "text", F.struct("*").alias("_row"))
     removed = repeated_lines(documents, percent).select(F.col("doc_id").alias("_doc"), F.col("_text_key").alias("_key"), "removed_lines")
     same = (F.xxhash64(whole("text")) == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed_lines", i))
     cleaned = F.when(F.size("removed_lines") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
-    return documents.join(removed, same).withColumn("text", cleaned).select(*names)
+    return rows.join(removed, same).select(F.col("_row").withField("text", cleaned).alias("_row")).select("_row.*")
