@@ -1,8 +1,9 @@
 """Suggested parents: the most similar ticket opened in the day before.
 
-Similar titles are found first, and each distinct title counts once a day however many tickets
-carry it. The latest earlier ticket is then looked up per title, which needs an order but no
-pairs of tickets. Work on one title is spread over as many tasks as it has days.
+Similar titles have most of their words in common, so a short title asks, for each choice of words
+it may share, which ticket last carried these words and so many others. Each answer needs an order
+by time but no pairs of tickets or titles, so the work follows the number of tickets however alike
+their titles are. Long titles have too many such choices; they are compared in pairs.
 """
 
 from __future__ import annotations
@@ -15,33 +16,84 @@ from ticketlens.functions import normalized_title, wallclock
 DAY_S = 86400
 # Least similarity, in tenths.
 TENTHS = 7
+# Longest short title, in distinct words. At most two of its words are missing in a similar title.
+SHORT = 9
+# Tickets are put in order within these.
+GROUP = ["_common", "_others", "_day"]
 
 
 def _words(title: Column | str) -> Column:
     return F.array_distinct(F.split(title, " "))
 
 
-def _similar_titles(entries: DataFrame) -> DataFrame:
-    """``_title``, ``_other`` and ``_similarity`` of all titles that are similar and were used on the same day
-    or the day after the other, each with itself too.
+def _choices(words: Column) -> Column:
+    """The sets of words that a title may share with a similar one; of a long title, all its words only."""
+    one = F.transform(words, lambda x: F.array_remove(words, x))
+    two = F.flatten(
+        F.transform(words, lambda x: F.transform(F.filter(words, lambda y: y > x), lambda y: F.array_remove(F.array_remove(words, x), y)))
+    )
+    fewer = F.filter(F.concat(one, two), lambda c: 10 * F.size(c) >= TENTHS * F.size(words))
+    return F.when(F.size(words) <= SHORT, F.concat(F.array(words), fewer)).otherwise(F.array(words))
+
+
+def _with_choices(entries: DataFrame) -> DataFrame:
+    """A row per entry and choice: ``_common``, the words as text, how many these are, ``_n``, and how many others
+    the title has, ``_others``."""
+    words = F.array_sort(_words("summary_key"))
+    chosen = entries.withColumn("_size", F.size(words)).withColumn("_choice", F.explode(_choices(words)))
+    n = F.size("_choice")
+    return chosen.select(*entries.columns, F.array_join("_choice", " ").alias("_common"), n.alias("_n"), (F.col("_size") - n).alias("_others"))
+
+
+def _similar_long_titles(entries: DataFrame) -> DataFrame:
+    """``_title``, ``_other`` and ``_similarity`` of all different titles that are similar and were used on the same
+    day or on adjacent ones, where at least one of the two is long.
 
     Of a title's words, taken from rare to common, similar titles share one of the first few: as many
     as may be missing, and one more. So titles meet only under those words and a day.
     """
-    days = entries.select("summary_key", "_day").distinct()
+    days = entries.where(10 * F.size(_words("summary_key")) >= TENTHS * (SHORT + 1)).select("summary_key", "_day").distinct()
     words = days.select("summary_key").distinct().select("summary_key", F.explode(_words("summary_key")).alias("_word"))
     counts = words.groupBy("_word").agg(F.count("*").alias("_n"))
     ranked = words.join(counts, "_word").groupBy("summary_key").agg(F.sort_array(F.collect_list(F.struct("_n", "_word"))).alias("_ranked"))
     size = F.size("_ranked")
     first = F.slice("_ranked._word", F.lit(1), size - F.ceil(size * TENTHS / 10).cast("int") + 1)
-    keyed = days.join(ranked.select("summary_key", F.explode(first).alias("_word")), "summary_key")
-    later = keyed.select(F.col("summary_key").alias("_title"), "_word", "_day")
-    earlier = keyed.select(F.col("summary_key").alias("_other"), "_word", F.explode(F.array("_day", F.col("_day") + 1)).alias("_day"))
-    met = later.join(earlier, ["_word", "_day"]).where(F.col("_title") != F.col("_other")).select("_title", "_other").distinct()
+    keyed = days.join(ranked.select("summary_key", size.alias("_size"), F.explode(first).alias("_word")), "summary_key")
+    near_days = F.explode(F.array(F.col("_day") - 1, "_day", F.col("_day") + 1)).alias("_day")
+    long = keyed.where(F.col("_size") > SHORT).select(F.col("summary_key").alias("_title"), "_word", near_days)
+    met = long.join(keyed.select(F.col("summary_key").alias("_other"), "_word", "_day"), ["_word", "_day"])
+    met = met.where(F.col("_title") != F.col("_other")).select("_title", "_other")
+    both = met.unionByName(met.select(F.col("_other").alias("_title"), F.col("_title").alias("_other"))).distinct()
     shared, every = F.size(F.array_intersect(_words("_title"), _words("_other"))), F.size(F.array_union(_words("_title"), _words("_other")))
-    near = met.where(10 * shared >= TENTHS * every).select("_title", "_other", (shared / every).alias("_similarity"))
-    same = days.select(F.col("summary_key").alias("_title"), F.col("summary_key").alias("_other"), F.lit(1.0).alias("_similarity")).distinct()
-    return near.unionByName(same)
+    return both.where(10 * shared >= TENTHS * every).select("_title", "_other", (shared / every).alias("_similarity"))
+
+
+def _entries(tickets: DataFrame) -> DataFrame:
+    known = tickets.select("numero", wallclock("aberto").ts.alias("aberto_ts"), normalized_title("descricao_resumida").alias("summary_key"))
+    entries = known.where("numero is not null and aberto_ts is not null and summary_key != ''").distinct()
+    return entries.withColumn("_day", F.floor(F.unix_seconds("aberto_ts") / DAY_S).cast("int"))
+
+
+def _asks_and_carriers(entries: DataFrame, asking: DataFrame) -> DataFrame:
+    """Tickets that ask for carriers of some words and of so many others, and those carriers, per ``GROUP``."""
+    me = F.struct("aberto_ts", "numero")
+    none = F.lit(None).cast("struct<aberto_ts:timestamp,numero:string>")
+    # A choice of fewer words than two titles really share only makes them look less similar than another choice does.
+    chosen = _with_choices(asking).withColumnRenamed("_others", "_own")
+    size = F.col("_n") + F.col("_own")
+    most = F.least(F.floor(F.col("_n") * 10 / TENTHS) - size, F.greatest(SHORT - F.col("_n"), F.lit(0))).cast("int")
+    chosen = chosen.withColumn("_others", F.explode(F.sequence(F.lit(0), F.when(size <= SHORT, most).otherwise(0))))
+    similarity = (F.col("_n") / (size + F.col("_others"))).alias("_similarity")
+    asks = chosen.select(*GROUP, me.alias("_at"), none.alias("_carrier"), "summary_key", similarity)
+    long_asks = asking.join(_similar_long_titles(entries), F.col("summary_key") == F.col("_title")).select(
+        F.array_join(F.array_sort(_words("_other")), " ").alias("_common"), F.lit(0).alias("_others"), "_day",
+        me.alias("_at"), none.alias("_carrier"), "summary_key", "_similarity",
+    )
+    carriers = _with_choices(entries).select(
+        "_common", "_others", F.explode(F.array("_day", F.col("_day") + 1)).alias("_day"),
+        me.alias("_at"), me.alias("_carrier"), F.lit(None).cast("string").alias("summary_key"), F.lit(None).cast("double").alias("_similarity"),
+    )
+    return asks.unionByName(long_asks).unionByName(carriers)
 
 
 def parent_suggestions(tickets: DataFrame) -> DataFrame:
@@ -51,24 +103,12 @@ def parent_suggestions(tickets: DataFrame) -> DataFrame:
     extra spaces do not matter. Among equally similar tickets the latest wins, then the greatest id.
     Tickets with an unknown id, opening time or title take no part.
     """
-    known = tickets.select("numero", wallclock("aberto").ts.alias("aberto_ts"), normalized_title("descricao_resumida").alias("summary_key"))
-    entries = known.where("numero is not null and aberto_ts is not null and summary_key != ''").distinct()
-    entries = entries.withColumn("_day", F.floor(F.unix_seconds("aberto_ts") / DAY_S).cast("int"))
+    entries = _entries(tickets)
     linked = tickets.where("incidente_pai != ''").select(F.col("numero").alias("_n")).distinct()
     asking = entries.join(linked, F.col("numero") == F.col("_n"), "left_anti")
 
-    # Tickets that ask about a title and tickets that carry it, in one order per title and day.
-    me = F.struct("aberto_ts", "numero")
-    none = F.lit(None).cast("struct<aberto_ts:timestamp,numero:string>")
-    asks = asking.join(_similar_titles(entries), F.col("summary_key") == F.col("_title")).select(
-        "_other", "_day", me.alias("_at"), none.alias("_carrier"), "summary_key", "_similarity"
-    )
-    carries = entries.select(
-        F.col("summary_key").alias("_other"), F.explode(F.array("_day", F.col("_day") + 1)).alias("_day"),
-        me.alias("_at"), me.alias("_carrier"), F.lit(None).cast("string").alias("summary_key"), F.lit(None).cast("double").alias("_similarity"),
-    )
-    before = Window.partitionBy("_other", "_day").orderBy("_at", F.col("_carrier").isNull()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = asks.unionByName(carries).withColumn("_last", F.last("_carrier", ignorenulls=True).over(before))
+    before = Window.partitionBy(*GROUP).orderBy("_at", F.col("_carrier").isNull()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = _asks_and_carriers(entries, asking).withColumn("_last", F.last("_carrier", ignorenulls=True).over(before))
     # Where the last carrier is the ticket itself, under another opening time, the one before it with another id counts.
     switched = F.when(F.col("_carrier.numero") != F.col("_last.numero"), F.col("_last"))
     rows = rows.withColumn("_switched", switched).withColumn("_other_last", F.last("_switched", ignorenulls=True).over(before))
