@@ -303,43 +303,27 @@ def handoff_matrix(exports: DataFrame) -> DataFrame:
 def export_file_audit(exports: DataFrame) -> DataFrame:
     """Per extract file: rows, distinct tickets, repeated rows and time spans.
 
-    Two identical rows share (file, ticket, change time, run time), so rows are
-    first counted on that narrow key, which reads and shuffles four columns
-    instead of all 22. Only keys held by two or more rows, which are rare, are
-    checked for full-row repeats: their rows are picked by a semi-join and
-    de-duplicated on every column.
+    Rows move once, dealt by file and ticket, so a large file is spread over many
+    tasks. They carry their times and two 64-bit hashes of all other columns, which
+    tell the rows of one ticket in one file apart.
     """
-    key = ["arquivo", "numero", "atualizado_em", "exportado_em"]
-    narrow = exports.groupBy(*key).agg(F.count("*").alias("n"))
-    per_file = narrow.groupBy("arquivo").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.count_distinct("numero").alias("tickets"),
-        F.count("*").alias("_keys"),
-        F.count_if(F.col("n") > 1).alias("_shared_keys"),
-        F.min("atualizado_em").alias("first_change"),
-        F.max("atualizado_em").alias("last_change"),
-        F.min("exportado_em").alias("first_run"),
-        F.max("exportado_em").alias("last_run"),
+    times = ["atualizado_em", "exportado_em"]
+    # Hashes pass over NULLs, so each value comes with whether it is one.
+    cells = [x for c in EXPORT_COLUMNS if c not in ("arquivo", "numero", *times) for x in (F.col(c), F.col(c).isNull())]
+    hashes = [F.xxhash64(*cells).alias("_row"), F.xxhash64(F.lit(1), *cells).alias("_check")]
+    rows = exports.select("arquivo", "numero", *times, *hashes).repartition("arquivo", "numero")
+    spans = [("first_change", F.min, times[0]), ("last_change", F.max, times[0]), ("first_run", F.min, times[1]), ("last_run", F.max, times[1])]
+    per_ticket = (
+        rows.groupBy("arquivo", "numero", *times, "_row", "_check")
+        .agg(F.count("*").alias("_n"))
+        .groupBy("arquivo", "numero")
+        .agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_repeated"), *[f(c).alias(name) for name, f, c in spans])
     )
-    shared = narrow.where(F.col("n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key])
-    on = [exports[k].eqNullSafe(shared[f"_{k}"]) for k in key]
-    shared_distinct = (
-        exports.join(shared, on, "left_semi")
-        .select(*EXPORT_COLUMNS)
-        .distinct()
-        .groupBy(F.col("arquivo").alias("_file"))
-        .agg(F.count("*").alias("_shared_distinct"))
-    )
-    distinct_rows = F.col("_keys") - F.col("_shared_keys") + F.coalesce(F.col("_shared_distinct"), F.lit(0))
-    return per_file.join(shared_distinct, per_file.arquivo.eqNullSafe(shared_distinct._file), "left").select(
-        "arquivo",
-        "rows",
-        "tickets",
-        (F.col("rows") - distinct_rows).alias("repeated_rows"),
-        "first_change",
-        "last_change",
-        "first_run",
-        "last_run",
+    return per_ticket.groupBy("arquivo").agg(
+        F.sum("_n").alias("rows"),
+        F.count("numero").alias("tickets"),
+        F.sum("_repeated").alias("repeated_rows"),
+        *[f(name).alias(name) for name, f, _ in spans],
     )
 
 
