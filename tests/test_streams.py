@@ -161,3 +161,21 @@ def test_results_stay_readable_when_another_job_runs(spark, data_root):
     before = rows_of(first)
     streams.stream_daily_closed(spark, source).collect()
     assert same_rows(rows_of(first), before)
+
+
+@pytest.fixture
+def small_tasks(data_root, monkeypatch):
+    """A folder with one extract file of many row groups, and tasks that read a few of them."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pq.read_table(f"{data_root}/sf0.001/exportacoes.parquet"), f"{folder}/extract.parquet", row_group_size=500)
+    monkeypatch.setattr(S, "TASK_BYTES", 20_000)
+    return folder
+
+
+def test_a_large_file_is_spread_over_tasks(spark, small_tasks):
+    state = _state_dir()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    tasks = S.extract_stream(spark, small_tasks).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    S.run_change_log(tasks, f"{state}/log", f"{state}/c", ["task"])
+    assert spark.read.parquet(f"{state}/log").count() > 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before

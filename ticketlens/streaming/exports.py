@@ -19,7 +19,7 @@ stop at any point, resumes from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +104,22 @@ def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.join(newest, on, "left_semi")
 
 
+# Most bytes of extract files that a task reads. Extracts repeat themselves, so files are many times smaller than
+# their rows in memory, which a task sorts by ticket.
+TASK_BYTES = 8 << 20
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Streams started here run with this setting."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_change_log(
     aggregated: DataFrame, log_dir: str, checkpoint_dir: str, keys: list[str], compact_every: int = COMPACT_EVERY
 ) -> None:
@@ -114,6 +130,9 @@ def run_change_log(
     snapshot (``<log_dir>_snapshots/upto=<batch>``), so readers scan the snapshot and
     the batches after it instead of the whole log. A replayed batch rewrites its own
     folder and snapshot, which hold the same rows.
+
+    Tasks read ``TASK_BYTES`` at most, or one row group, so that their memory does not
+    grow with the batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -123,13 +142,14 @@ def run_change_log(
             view = _log_view(spark, log_dir).where(F.col("batch") <= batch_id)
             _newest(view, keys).write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={batch_id}")
 
-    _run(
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _setting(aggregated.sparkSession, "spark.sql.files.maxPartitionBytes", str(TASK_BYTES)):
+        _run(
+            aggregated.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def latest_entries(spark: SparkSession, log_dir: str, keys: list[str], schema: str) -> DataFrame:
@@ -276,16 +296,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 ALERT_SCHEMA = "numero string, first struct<at:bigint,changed:bigint,overdue:bigint,prioridade:string,grupo_designado:string>"
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started here keep their state in RocksDB, so it may outgrow the executors' memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return _setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 def first_overdue(stream: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
