@@ -179,3 +179,12 @@ def test_a_large_file_is_spread_over_tasks(spark, small_tasks):
     S.run_change_log(tasks, f"{state}/log", f"{state}/c", ["task"])
     assert spark.read.parquet(f"{state}/log").count() > 3
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_current_state_does_not_depend_on_how_files_are_split(spark, small_tasks):
+    state = _state_dir()
+    S.run_current_state(S.extract_stream(spark, small_tasks), f"{state}/log", f"{state}/c")
+    expected, expected_conflicts = history.latest_state_with_runs(read_exports(spark, small_tasks))
+    current, conflicts = S.current_state(spark, f"{state}/log")
+    assert same_rows(rows_of(current), rows_of(expected))
+    assert same_rows(rows_of(conflicts), rows_of(expected_conflicts))
