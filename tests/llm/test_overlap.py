@@ -40,6 +40,25 @@ def test_links_connect_what_all_pairs_connect(part):
     assert groups(ids.tolist(), found) == groups(ids.tolist(), every)
 
 
+def test_rows_of_a_large_group_are_compared_within_their_reach_only():
+    rng = np.random.default_rng(5)
+    key, value = np.repeat([1, 2], [20, 3 * SMALL]), np.append(np.arange(20), np.sort(rng.integers(0, 20_000, 3 * SMALL)))
+    ids, compared = rng.permutation(len(key)), []
+
+    def near(columns, i, j):
+        apart = np.abs(columns[2][i] - columns[2][j])
+        compared.extend(apart.tolist())
+        return apart <= 40
+
+    def reach(columns):
+        return np.searchsorted(columns[0] * 100_000 + columns[2], columns[0] * 100_000 + columns[2] + 40, side="right")
+
+    found = [tuple(x) for frame in meetings(iter([(key, ids, value)]), 10_000, near, reach) for x in frame.to_numpy().tolist()]
+    every = [(i, j) for i in range(len(key)) for j in range(i + 1, len(key)) if key[i] == key[j] and value[j] - value[i] <= 40]
+    assert groups(ids.tolist(), found) == groups(ids.tolist(), [(int(ids[i]), int(ids[j])) for i, j in every])
+    assert max(compared) <= 40
+
+
 def test_all_rows_of_neighbouring_crowded_keys_are_joined():
     most = 10
     # The first key fills a part and leaves a few rows for the next one, which ends in another crowded key.

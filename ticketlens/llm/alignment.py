@@ -28,8 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import checkpointed, id_text, runs, whole
+from ticketlens.llm.text import id_text, runs, whole
 from ticketlens.llm.tokens import parsed_ranks, plain_encoder
+from ticketlens.session import checkpointed
 
 # Characters of a long text that are encoded at once, and bytes that one fragment covers.
 PART, SPAN = 1 << 16, 1 << 14

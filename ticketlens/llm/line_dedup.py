@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.overlap import TASK, comparer, dealt, in_blocks, meetings
-from ticketlens.llm.text import checkpointed, id_text, mixed, runs, whole
+from ticketlens.llm.text import id_text, mixed, runs, whole
 from ticketlens.operators.components import connected_components
+from ticketlens.session import checkpointed
 
 RARITY_BITS, SLICES = 22, 16
 # Size of the bitmap that marks the lines to compare.

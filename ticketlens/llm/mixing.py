@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import WORD, checkpointed, whole
+from ticketlens.llm.text import WORD, whole
+from ticketlens.session import checkpointed
 
 SEED = 20
 MOST_SHARDS = 4096

@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.overlap import TASK, comparer, dealt, in_blocks, meetings, spread
-from ticketlens.llm.text import WORD_RE, chained, checkpointed, id_text, keep_once, runs, whole, word_hashes
+from ticketlens.llm.text import WORD_RE, chained, id_text, keep_once, runs, whole, word_hashes
 from ticketlens.operators.components import connected_components
+from ticketlens.session import checkpointed
 
 CHUNKS, SLOTS = 13, 8
 WIDTH = CHUNKS * SLOTS

@@ -145,8 +145,8 @@ def meetings(
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         size = np.diff(np.append(start, len(key)))
         crowded = (size > most) | (key[start] == hot if hot is not None else False)
-        large = crowded | (size > SMALL)
-        # Small groups, by far the most, are compared all at once.
+        # Small groups, by far the most, are compared all at once. With a reach, larger ones are too, as it leaves few pairs.
+        large = crowded if reach else crowded | (size > SMALL)
         end = np.repeat(np.where(large, 0, start + size), size)
         if reach:
             end = np.minimum(end, reach(columns))

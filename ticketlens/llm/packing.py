@@ -28,8 +28,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import checkpointed, id_text, whole
+from ticketlens.llm.text import id_text, whole
 from ticketlens.llm.tokens import parsed_ranks, plain_encoder
+from ticketlens.session import checkpointed
 
 END_OF_TEXT = "<|endoftext|>"
 DOCUMENT_END = 2

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import checkpointed
+from ticketlens.session import checkpointed
 
 # Turns in one search tree, about, and the least number of rows in one.
 BLOCK, ROWS = 100_000, 8

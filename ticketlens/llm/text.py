@@ -10,8 +10,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.session import state_root
-
 # A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -37,13 +35,6 @@ def without_spaces(text: Column | str) -> Column:
     return out
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so later steps neither
-    recompute it nor lose it with an executor."""
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def id_text(name: str) -> Column:
     """An id column as text under its own name, as pandas would turn whole numbers with NULLs into fractions."""
     return F.col(name).cast("string").alias(name)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.session import state_root
+from ticketlens.session import checkpointed
 
 
 def _drawn(pairs: DataFrame) -> DataFrame:
@@ -29,20 +29,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges may repeat and point either way. A self-link makes its node a component, and
     edges with a NULL end are left out.
     """
-    state_root(edges.sparkSession)
     known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    pairs = known.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    pairs = checkpointed(known.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     alone = pairs.where(F.col("u") == F.col("v")).select("u")
     links, seen = pairs.where(F.col("u") != F.col("v")), None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = _drawn(both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smaller = _drawn(larger)
-        links = (
+        links = checkpointed(
             smaller.select("u", F.col("m").alias("v"))
             .unionByName(smaller.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v")))
             .distinct()
-            .checkpoint()
         )
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == seen:

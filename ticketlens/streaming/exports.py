@@ -18,8 +18,7 @@ stop at any point, resumes from the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from ticketlens.functions import breached, eligible, kpi_limit, wallclock, well_
 from ticketlens.operators import history
 from ticketlens.policy import DEFAULT_POLICY, Policy
 from ticketlens.schema import EXPORT_SCHEMA
-from ticketlens.session import child_names, path_exists
+from ticketlens.session import child_names, path_exists, setting
 
 
 def extract_stream(
@@ -109,17 +108,6 @@ def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
 TASK_BYTES = 8 << 20
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Streams started here run with this setting."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def run_change_log(
     aggregated: DataFrame, log_dir: str, checkpoint_dir: str, keys: list[str], compact_every: int = COMPACT_EVERY
 ) -> None:
@@ -142,7 +130,7 @@ def run_change_log(
             view = _log_view(spark, log_dir).where(F.col("batch") <= batch_id)
             _newest(view, keys).write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={batch_id}")
 
-    with _setting(aggregated.sparkSession, "spark.sql.files.maxPartitionBytes", str(TASK_BYTES)):
+    with setting(aggregated.sparkSession, "spark.sql.files.maxPartitionBytes", str(TASK_BYTES)):
         _run(
             aggregated.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
@@ -298,7 +286,7 @@ ALERT_SCHEMA = "numero string, first struct<at:bigint,changed:bigint,overdue:big
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started here keep their state in RocksDB, so it may outgrow the executors' memory."""
-    return _setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 def first_overdue(stream: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
