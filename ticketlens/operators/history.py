@@ -60,9 +60,10 @@ def newest_candidates(rows: DataFrame) -> DataFrame:
         .withColumn("_k", key)
     )
     newest = distinct.groupBy(F.col("numero").alias("_n")).agg(F.max("_k").alias("_max_k"))
+    # A ticket's rows left now share one change time. Counted by both, they stay where the join put them.
     return distinct.join(
         newest, (distinct.numero == newest._n) & (distinct._k == newest._max_k), "left_semi"
-    ).withColumn("_versions", F.count("*").over(Window.partitionBy("numero")))
+    ).withColumn("_versions", F.count("*").over(Window.partitionBy("numero", "_k")))
 
 
 def split_candidates(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.session import child_names, put_file
+from ticketlens.session import child_names, put_file, setting
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,9 @@ class Snapshot:
     def write(self, table: str, df: DataFrame, *partitions: str) -> Snapshot:
         """This snapshot with ``table`` replaced, not yet visible to others."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        df.write.partitionBy(*partitions).parquet(f"{self.root}/{folder}")
+        # With a file open for each of the first few values, tasks don't sort their rows by value.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            df.write.partitionBy(*partitions).parquet(f"{self.root}/{folder}")
         return Snapshot(self.spark, self.root, self.number, self.folders | {table: folder}, True)
 
     def without(self, *tables: str) -> Snapshot:
