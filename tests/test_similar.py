@@ -57,6 +57,22 @@ def test_work_follows_the_number_of_tickets(spark):
     start = dt.datetime(2023, 3, 1)
     rows = [(f"INC{i:07d}", start + dt.timedelta(seconds=i), f"site of customer c{i} is down", None) for i in range(2000)]
     entries = similar._entries(_tickets(spark, rows))
-    assert similar._asks_and_carriers(entries, entries).count() < 50 * len(rows)
+    # A title of six words may share all or five of these. A ticket asks and is found by the same rows.
+    assert similar._asks_and_carriers(entries, entries.limit(0)).count() <= 2 * 7 * len(rows)
     got = {x.numero: x.suggested_parent for x in similar.parent_suggestions(_tickets(spark, rows)).collect()}
     assert got == {rows[i][0]: rows[i - 1][0] for i in range(1, len(rows))}
+
+
+def test_unknown_and_repeated_rows(spark):
+    """Unknown ids, times and titles take no part; a day ends for suggestions after 86400 s, whatever the date."""
+    day = dt.datetime(2023, 3, 1, 12)
+    rows = []
+    for i in range(6):
+        rows += [(f"INC{i:07d}", day + dt.timedelta(days=i), "disk is full", None)] * 2
+    rows += [("INC0000009", day + dt.timedelta(days=6, seconds=1), "disk is full", None), (None, day, "disk is full", None), ("INC0000008", day, "", None)]
+    tickets = _tickets(spark, rows).unionByName(spark.sql(
+        "select 'INC0000007' numero, null aberto, 'disk is full' descricao_resumida, null incidente_pai "
+        "union all select 'INC0000006', '01/03/2023 12:00:00', null, 'INC1' union all select null, '01/03/2023 12:00:00', 'disk is full', 'INC1'"
+    ))
+    got = {x.numero: (x.suggested_parent, x.similarity) for x in similar.parent_suggestions(tickets).collect()}
+    assert got == {f"INC{i:07d}": (f"INC{i - 1:07d}", 1.0) for i in range(1, 6)}

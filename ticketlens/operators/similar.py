parent_suggestions: ask for similar tickets with the rows that offer them

Symptom: parent_suggestions shuffled 57.8 MB for 40,817 tickets, and most of its CPU time went into making and ordering these rows.
Evidence: 1,245,491 rows went into the window. Each ticket was copied for every set of words it offers, on two days, and again for every set and number of other words it asks for. Titles were also split and sorted anew for every set.
Fix: One row now offers a set of words and asks for it, and the window tells the numbers of other words apart. Tickets meet in periods of two days, so only those of a period's last day are copied. Titles are split once.
Effect: at 1 GB of input CPU 732 -> 494 s, shuffle 0.76 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 573 -> 187 MB; at 6 GB of input CPU 2176 -> 1286 s, shuffle 4.75 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.62 GB, longest task 71 -> 20 s, peak JVM execution memory of a task 606 -> 306 MB; with hot keys, at 1 GB of input CPU 731 -> 524 s, shuffle 0.69 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 539 -> 187 MB.

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ticketlens.functions import normalized_title, wallclock
 
 DAY_S = 86400
+# Tickets meet within so many days and the day before them. More days need fewer copies of tickets, but make larger groups.
+PERIOD = 2
 # Least similarity, in tenths.
 TENTHS = 7
-# Longest short title, in distinct words. At most two of its words are missing in a similar title.
-SHORT = 9
+# Longest short title, in distinct words, and how many of these a similar title may lack at most.
+SHORT, MISSING = 9, 2
 # Tickets are put in order within these.
-GROUP = ["_common", "_others", "_day"]
+GROUP = ["_common", "_period"]
 
 
 def _words(title: Column | str) -> Column:
@@ -39,10 +41,10 @@ def _choices(words: Column) -> Column:
 def _with_choices(entries: DataFrame) -> DataFrame:
     """A row per entry and choice: ``_common``, the words as text, how many these are, ``_n``, and how many others
     the title has, ``_others``."""
-    words = F.array_sort(_words("summary_key"))
-    chosen = entries.withColumn("_size", F.size(words)).withColumn("_choice", F.explode(_choices(words)))
+    # The words are a column of their own, or they would be split and sorted again for every choice.
+    chosen = entries.withColumn("_words", F.array_sort(_words("summary_key"))).withColumn("_choice", F.explode(_choices(F.col("_words"))))
     n = F.size("_choice")
-    return chosen.select(*entries.columns, F.array_join("_choice", " ").alias("_common"), n.alias("_n"), (F.col("_size") - n).alias("_others"))
+    return chosen.select(*entries.columns, F.array_join("_choice", " ").alias("_common"), n.alias("_n"), (F.size("_words") - n).alias("_others"))
 
 
 def _similar_long_titles(entries: DataFrame) -> DataFrame:
@@ -74,26 +76,59 @@ def _entries(tickets: DataFrame) -> DataFrame:
     return entries.withColumn("_day", F.floor(F.unix_seconds("aberto_ts") / DAY_S).cast("int"))
 
 
-def _asks_and_carriers(entries: DataFrame, asking: DataFrame) -> DataFrame:
-    """Tickets that ask for carriers of some words and of so many others, and those carriers, per ``GROUP``."""
-    me = F.struct("aberto_ts", "numero")
-    none = F.lit(None).cast("struct<aberto_ts:timestamp,numero:string>")
-    # A choice of fewer words than two titles really share only makes them look less similar than another choice does.
-    chosen = _with_choices(asking).withColumnRenamed("_others", "_own")
-    size = F.col("_n") + F.col("_own")
-    most = F.least(F.floor(F.col("_n") * 10 / TENTHS) - size, F.greatest(SHORT - F.col("_n"), F.lit(0))).cast("int")
-    chosen = chosen.withColumn("_others", F.explode(F.sequence(F.lit(0), F.when(size <= SHORT, most).otherwise(0))))
-    similarity = (F.col("_n") / (size + F.col("_others"))).alias("_similarity")
-    asks = chosen.select(*GROUP, me.alias("_at"), none.alias("_carrier"), "summary_key", similarity)
-    long_asks = asking.join(_similar_long_titles(entries), F.col("summary_key") == F.col("_title")).select(
-        F.array_join(F.array_sort(_words("_other")), " ").alias("_common"), F.lit(0).alias("_others"), "_day",
-        me.alias("_at"), none.alias("_carrier"), "summary_key", "_similarity",
-    )
-    carriers = _with_choices(entries).select(
-        "_common", "_others", F.explode(F.array("_day", F.col("_day") + 1)).alias("_day"),
-        me.alias("_at"), me.alias("_carrier"), F.lit(None).cast("string").alias("summary_key"), F.lit(None).cast("double").alias("_similarity"),
+def _asks_and_carriers(entries: DataFrame, linked: DataFrame) -> DataFrame:
+    """Tickets that carry some words, ``_common``, and so many others, ``_others``, in each period that may ask for them.
+
+    In its own period a carrier also asks for earlier ones, unless ``linked`` has its id; it then has its ``summary_key``.
+    Rows with a ``_similarity`` only ask, for a ticket that carries these words and no others.
+    """
+    has_parent = linked.select(F.col("numero").alias("_linked")).distinct()
+    flagged = entries.join(has_parent, F.col("numero") == F.col("_linked"), "left").withColumn("_asks", F.col("_linked").isNull()).drop("_linked")
+    me = F.struct("aberto_ts", "numero").alias("_at")
+    period = F.floor(F.col("_day") / PERIOD).cast("int")
+    own = F.struct(period.alias("_period"), F.when(F.col("_asks"), F.col("summary_key")).alias("summary_key"))
+    following = F.struct((period + 1).alias("_period"), F.lit(None).cast("string").alias("summary_key"))
+    # Tickets of a period's last day are also within a day of the next period.
+    periods = F.when(F.pmod(F.col("_day") + 1, F.lit(PERIOD)) == 0, F.array(own, following)).otherwise(F.array(own))
+    carriers = _with_choices(flagged).select("_common", "_n", "_others", me, F.explode(periods).alias("_in"))
+    carriers = carriers.select("_common", "_n", "_others", "_at", "_in.*", F.lit(None).cast("double").alias("_similarity"))
+    none = F.lit(None).cast("int")
+    long_asks = flagged.where("_asks").join(_similar_long_titles(entries), F.col("summary_key") == F.col("_title")).select(
+        F.array_join(F.array_sort(_words("_other")), " ").alias("_common"), none.alias("_n"), none.alias("_others"), me, period.alias("_period"), "summary_key", "_similarity"
     )
-    return asks.unionByName(long_asks).unionByName(carriers)
+    return carriers.unionByName(long_asks)
+
+
+def _last_carriers(rows: DataFrame) -> DataFrame:
+    """The rows with ``_found_0``, ``_found_1`` and so on: the last other ticket before that carries the same words
+    and so many others."""
+    before = Window.partitionBy(*GROUP).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    counts = range(MISSING + 1)
+    last = {n: F.last(F.when(F.col("_others") == n, F.col("_at")), ignorenulls=True).over(before) for n in counts}
+    rows = rows.withColumns({f"_last_{n}": c for n, c in last.items()})
+    # Where the last carrier is the ticket itself, under another opening time, the one before it with another id counts.
+    switched = {n: F.when((F.col("_others") == n) & (F.col("_at.numero") != F.col(f"_last_{n}.numero")), F.col(f"_last_{n}")) for n in counts}
+    rows = rows.withColumns({f"_other_{n}": F.last(c, ignorenulls=True).over(before) for n, c in switched.items()})
+    found = {n: F.when(F.col(f"_last_{n}.numero") != F.col("_at.numero"), F.col(f"_last_{n}")).otherwise(F.col(f"_other_{n}")) for n in counts}
+    return rows.withColumns({f"_found_{n}": c for n, c in found.items()})
+
+
+def _answer(others: int) -> Column:
+    """Similarity, opening time and id of the last carrier with so many other words; NULL if it is too old or not similar.
+
+    A choice of fewer words than two titles really share only makes them look less similar than another choice does.
+    """
+    found, shared = F.col(f"_found_{others}"), F.col("_n")
+    every = shared + F.col("_others") + others
+    similar = 10 * shared >= TENTHS * every
+    similarity = shared / every
+    if others:
+        similar &= shared + others <= SHORT
+    else:
+        similar |= F.col("_similarity").isNotNull()
+        similarity = F.coalesce("_similarity", similarity)
+    in_time = F.unix_micros(found.aberto_ts) >= F.unix_micros("_at.aberto_ts") - DAY_S * 1_000_000
+    return F.when(similar & in_time, F.struct(similarity.alias("similarity"), found.aberto_ts.alias("aberto_ts"), found.numero.alias("numero")))
 
 
 def parent_suggestions(tickets: DataFrame) -> DataFrame:
@@ -103,20 +138,10 @@ def parent_suggestions(tickets: DataFrame) -> DataFrame:
     extra spaces do not matter. Among equally similar tickets the latest wins, then the greatest id.
     Tickets with an unknown id, opening time or title take no part.
     """
-    entries = _entries(tickets)
-    linked = tickets.where("incidente_pai != ''").select(F.col("numero").alias("_n")).distinct()
-    asking = entries.join(linked, F.col("numero") == F.col("_n"), "left_anti")
-
-    before = Window.partitionBy(*GROUP).orderBy("_at", F.col("_carrier").isNull()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = _asks_and_carriers(entries, asking).withColumn("_last", F.last("_carrier", ignorenulls=True).over(before))
-    # Where the last carrier is the ticket itself, under another opening time, the one before it with another id counts.
-    switched = F.when(F.col("_carrier.numero") != F.col("_last.numero"), F.col("_last"))
-    rows = rows.withColumn("_switched", switched).withColumn("_other_last", F.last("_switched", ignorenulls=True).over(before))
-    found = F.when(F.col("_last.numero") != F.col("_at.numero"), F.col("_last")).otherwise(F.col("_other_last"))
-    rows = rows.where(F.col("summary_key").isNotNull()).withColumn("_found", found)
-    in_time = F.unix_micros("_found.aberto_ts") >= F.unix_micros("_at.aberto_ts") - DAY_S * 1_000_000
-    best = F.max(F.struct("_similarity", "_found.aberto_ts", "_found.numero"))
+    rows = _last_carriers(_asks_and_carriers(_entries(tickets), tickets.where("incidente_pai != ''")))
+    best = F.greatest(*[_answer(n) for n in range(MISSING + 1)])
+    answers = rows.where(F.col("summary_key").isNotNull()).select("_at", "summary_key", best.alias("_best")).where("_best is not null")
     return (
-        rows.where(in_time).groupBy("_at", "summary_key").agg(best.alias("_best"))
-        .select("_at.numero", "_at.aberto_ts", "summary_key", F.col("_best.numero").alias("suggested_parent"), F.col("_best._similarity").alias("similarity"))
+        answers.groupBy("_at", "summary_key").agg(F.max("_best").alias("_best"))
+        .select("_at.numero", "_at.aberto_ts", "summary_key", F.col("_best.numero").alias("suggested_parent"), F.col("_best.similarity").alias("similarity"))
     )
