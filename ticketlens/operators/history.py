@@ -306,25 +306,25 @@ def export_file_audit(exports: DataFrame) -> DataFrame:
 
     Rows move once, dealt by file and ticket, so a large file is spread over many
     tasks. They carry their times and two 64-bit hashes of all other columns, which
-    tell the rows of one ticket in one file apart.
+    tell the rows of one ticket in one file apart. In their order, equal rows share a
+    rank, so only the first of them has its own number as rank.
     """
     times = ["atualizado_em", "exportado_em"]
     # Hashes pass over NULLs, so each value comes with whether it is one.
     cells = [x for c in EXPORT_COLUMNS if c not in ("arquivo", "numero", *times) for x in (F.col(c), F.col(c).isNull())]
     hashes = [F.xxhash64(*cells).alias("_row"), F.xxhash64(F.lit(1), *cells).alias("_check")]
-    rows = exports.select("arquivo", "numero", *times, *hashes).repartition("arquivo", "numero")
-    spans = [("first_change", F.min, times[0]), ("last_change", F.max, times[0]), ("first_run", F.min, times[1]), ("last_run", F.max, times[1])]
-    per_ticket = (
-        rows.groupBy("arquivo", "numero", *times, "_row", "_check")
-        .agg(F.count("*").alias("_n"))
-        .groupBy("arquivo", "numero")
-        .agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_repeated"), *[f(c).alias(name) for name, f, c in spans])
-    )
-    return per_ticket.groupBy("arquivo").agg(
-        F.sum("_n").alias("rows"),
-        F.count("numero").alias("tickets"),
-        F.sum("_repeated").alias("repeated_rows"),
-        *[f(name).alias(name) for name, f, _ in spans],
+    # What a file's rows share comes first and last, so that it is compressed in one piece from row to row.
+    rows = exports.select("exportado_em", "numero", "arquivo", "atualizado_em", *hashes)
+    in_order = Window.partitionBy("arquivo", "numero").orderBy(*times, "_row", "_check")
+    numbered = rows.withColumns({"_number": F.row_number().over(in_order), "_rank": F.rank().over(in_order)})
+    return numbered.groupBy("arquivo").agg(
+        F.count("*").alias("rows"),
+        F.count_if((F.col("_number") == 1) & F.col("numero").isNotNull()).alias("tickets"),
+        F.count_if(F.col("_number") != F.col("_rank")).alias("repeated_rows"),
+        F.min("atualizado_em").alias("first_change"),
+        F.max("atualizado_em").alias("last_change"),
+        F.min("exportado_em").alias("first_run"),
+        F.max("exportado_em").alias("last_run"),
     )
 
 
